@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspace.functions.shipping import ship_by_value
 from tallyspace.functions.text import split_words
 from tallyspace.sources.text import document_lines, line_words, line_words_with_position
 
@@ -264,3 +265,6 @@ def approx_heavy_hitter_words(text_files: DataFrame, phi: float = 0.001, eps: fl
     return merged.where(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold))).select(
         "word", F.col("cnt").alias("cnt_estimate")
     )
+
+
+ship_by_value(__name__)

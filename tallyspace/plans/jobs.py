@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspace.operators import classes, words
+from tallyspace.operators import centers, classes, diameter, diversity, kcenter, profile, words
 from tallyspace.sources import points as point_sources
 from tallyspace.sources import records as record_sources
 from tallyspace.sources import text as text_sources
@@ -162,3 +163,114 @@ def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return point_sources.quarantine_bad_points(point_lines(spark, tables_dir))
+
+
+# Point geometry ------------------------------------------------------------------
+# Geometry operators work on (dataset, id, v); typed points use point_id as id.
+
+
+def valid_point_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid typed points as (dataset, id, v)."""
+    pts = point_sources.valid_points(point_vectors(spark, tables_dir))
+    return pts.select("dataset", F.col("point_id").alias("id"), "v")
+
+
+def point_set_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.point_set_profile(point_vectors(spark, tables_dir))
+
+
+def distinct_point_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.distinct_point_count(valid_point_vectors(spark, tables_dir))
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.row_count(
+        text_files(spark, tables_dir), label_lines(spark, tables_dir), point_vectors(spark, tables_dir)
+    )
+
+
+def _typed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return point_sources.valid_points(point_vectors(spark, tables_dir))
+
+
+def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centers.pairwise_distances(_typed_points(spark, tables_dir), reference_centers(spark, tables_dir))
+
+
+def assign_to_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centers.assign_to_centers(_typed_points(spark, tables_dir), reference_centers(spark, tables_dir))
+
+
+def farthest_from_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centers.farthest_from_centers(_typed_points(spark, tables_dir), reference_centers(spark, tables_dir))
+
+
+def exact_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diameter.exact_diameter(valid_point_vectors(spark, tables_dir))
+
+
+def farthest_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diameter.farthest_pairs(valid_point_vectors(spark, tables_dir))
+
+
+def average_pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diameter.average_pairwise_distance(valid_point_vectors(spark, tables_dir))
+
+
+def approx_average_pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diameter.approx_average_pairwise_distance(valid_point_vectors(spark, tables_dir))
+
+
+def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    marked = diameter.sample_points(valid_point_vectors(spark, tables_dir), k=8, seed=1237784)
+    return marked.select(F.col("id").alias("point_id"), "dataset", "in_sample")
+
+
+def approx_diameter_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diameter.approx_diameter_sampled(valid_point_vectors(spark, tables_dir), k=8, seed=1237784)
+
+
+def k_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = kcenter.k_center(valid_point_vectors(spark, tables_dir), k=8)
+    return out.select("dataset", "rank", F.col("id").alias("point_id"), "radius")
+
+
+def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = kcenter.k_center_clustering(valid_point_vectors(spark, tables_dir), k=8)
+    return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
+
+
+def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kcenter.cluster_sizes(valid_point_vectors(spark, tables_dir), k=8)
+
+
+def k_center_radius_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kcenter.k_center_radius_curve(valid_point_vectors(spark, tables_dir), k=16)
+
+
+def k_center_via_coreset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = kcenter.k_center_via_coreset(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    return out.select("dataset", "rank", F.col("id").alias("point_id"), "radius")
+
+
+def approx_diameter_k_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kcenter.approx_diameter_k_center(valid_point_vectors(spark, tables_dir), k=8)
+
+
+def coreset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = diversity.coreset(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    return out.select("dataset", "bucket", "rank", F.col("id").alias("point_id"))
+
+
+def greedy_diverse_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = diversity.greedy_diverse_subset(valid_point_vectors(spark, tables_dir), k=8)
+    return out.select("dataset", "rank", F.col("id").alias("point_id"))
+
+
+def diversity_maximization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = diversity.diversity_maximization(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    return out.select("dataset", "rank", F.col("id").alias("point_id"))
+
+
+def diversity_quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diversity.diversity_quality_comparison(valid_point_vectors(spark, tables_dir), k=8, l=4)
