@@ -13,12 +13,15 @@ import sys
 
 
 def ship_by_value(module_name: str) -> None:
-    """Pickle functions of ``module_name`` by value unless workers can import it."""
+    """Pickle the package of ``module_name`` by value unless it is installed for workers.
+
+    Registering the root package covers every module a kernel reaches, including
+    module objects it refers to.
+    """
     from pyspark import cloudpickle
 
-    module = sys.modules[module_name]
     root = module_name.split(".")[0]
     spec = importlib.util.find_spec(root)
     installed = spec is not None and spec.origin is not None and "site-packages" in spec.origin
     if not installed:
-        cloudpickle.register_pickle_by_value(module)
+        cloudpickle.register_pickle_by_value(sys.modules[root])
