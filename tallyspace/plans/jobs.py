@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import centers, classes, diameter, diversity, kcenter, profile, words
+from tallyspace.plans import reports, tables
+from tallyspace.session import new_work_dir
 from tallyspace.sources import points as point_sources
 from tallyspace.sources import records as record_sources
 from tallyspace.sources import text as text_sources
@@ -274,3 +276,48 @@ def diversity_maximization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diversity_quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diversity.diversity_quality_comparison(valid_point_vectors(spark, tables_dir), k=8, l=4)
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def word_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.word_statistics_report(text_files(spark, tables_dir), k=4)
+
+
+def class_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.class_frequency_report(label_lines(spark, tables_dir), k=4).counts
+
+
+def diameter_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.diameter_comparison_report(point_lines(spark, tables_dir), k=8, seed=1237784)
+
+
+def diversity_maximization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.diversity_maximization_report(point_lines(spark, tables_dir), k=8, l=4)
+
+
+# Stored tables -------------------------------------------------------------------
+# Each run writes under a fresh folder inside the session's checkpoint folder.
+
+
+def load_labeled_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "records")
+    return tables.load_labeled_records_table(
+        label_lines(spark, tables_dir), os.path.join(root, "records"), os.path.join(root, "quarantine")
+    )
+
+
+def load_point_vectors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "points")
+    return tables.load_point_vectors_table(
+        point_lines(spark, tables_dir), os.path.join(root, "points"), os.path.join(root, "quarantine")
+    )
+
+
+def upsert_record_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.upsert_record_labels(label_lines(spark, tables_dir), new_work_dir(spark, "record-labels"))
+
+
+def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.incremental_word_count_merge(text_files(spark, tables_dir), new_work_dir(spark, "word-counts"))

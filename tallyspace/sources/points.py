@@ -53,8 +53,9 @@ def read_reference_centers(spark: SparkSession, path: str) -> DataFrame:
 
 def _mode_per_dataset(df: DataFrame, length_col: str, out: str) -> DataFrame:
     """dataset, out: the most common value of ``length_col``, ties to the smaller."""
-    counts = df.groupBy("dataset", length_col).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy("dataset").agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col(length_col).alias("len"))).alias("_m"))
+    counts = df.groupBy("dataset", F.col(length_col).alias("_len")).agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per dataset and length: small, so the struct-valued minimum is cheap.
+    best = counts.groupBy("dataset").agg(F.min(F.struct((-F.col("_cnt")).alias("n"), F.col("_len").alias("len"))).alias("_m"))
     return best.select("dataset", F.col("_m.len").cast("int").alias(out))
 
 

@@ -22,11 +22,12 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_FILES_SCHEMA).parquet(path)
 
 
-def document_lines(text_files: DataFrame, *extra: str) -> DataFrame:
+def document_lines(text_files: DataFrame, *extra: str, num_partitions: int | None = None) -> DataFrame:
     """One row per line of every distinct file: file_id, [extra...], line_no, text.
 
     ``extra`` names per-file columns to carry along (for example ``path``); they
-    must be equal on every copy of a file.
+    must be equal on every copy of a file.  ``num_partitions`` fixes the number
+    of parts the lines are spread over (default: the session's shuffle setting).
     """
     exploded = text_files.select(
         "file_id", *extra, F.posexplode(split_lines("body")).alias("pos", "text")
@@ -36,7 +37,11 @@ def document_lines(text_files: DataFrame, *extra: str) -> DataFrame:
     )
     # Hash-spread lines first so the de-duplication runs after the shuffle, with
     # no map-side hash table over a whole bulk file.
-    return numbered.repartition("file_id", "line_no").distinct()
+    if num_partitions is None:
+        spread = numbered.repartition("file_id", "line_no")
+    else:
+        spread = numbered.repartition(num_partitions, "file_id", "line_no")
+    return spread.distinct()
 
 
 def read_documents(text_files: DataFrame) -> DataFrame:
