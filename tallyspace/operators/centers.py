@@ -26,9 +26,9 @@ WITH lens AS (SELECT dataset, len(coords) AS l, count(*) AS c FROM point_vectors
 dims AS (SELECT dataset, arg_min(l, (-c, l)) AS dim FROM lens GROUP BY dataset),
 pts AS (SELECT p.point_id AS id, p.dataset, p.coords AS v FROM point_vectors p JOIN dims USING (dataset)
         WHERE coords IS NOT NULL AND len(coords) = dim
-          AND len(list_filter(coords, x -> x IS NULL OR isnan(x) OR isinf(x))) = 0),
+          AND len(list_filter(coords, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0),
 """
-_SQDIST = "list_reduce(list_transform(list_zip({a}, {b}), z -> (z[1] - z[2]) * (z[1] - z[2])), (s, t) -> s + t)"
+_SQDIST = "list_reduce(list_transform(list_zip({a}, {b}), lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda s, t: s + t)"
 
 PAIRWISE_DISTANCES_SQL = (
     DUCKDB_VALID_POINTS_CTE

@@ -38,7 +38,11 @@ def parse_records(label_lines: DataFrame, *keep: str) -> DataFrame:
     ``reason`` is null for valid lines; ``id`` and ``label`` are null for invalid
     ones.  Only the named columns are read and shuffled.
     """
-    lines = label_lines.select("line_id", *keep, "line").distinct()
+    return parse_record_lines(label_lines.select("line_id", *keep, "line").distinct(), *keep)
+
+
+def parse_record_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Parse lines row by row, without de-duplication (for streams that drop copies first)."""
     tokens = split_words(drop_trailing_cr("line"))
     parsed = lines.select("*", tokens.alias("_t"))
     first = F.get(F.col("_t"), 0)

@@ -22,6 +22,15 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_FILES_SCHEMA).parquet(path)
 
 
+def explode_lines(text_files: DataFrame, *extra: str) -> DataFrame:
+    """Lines of each delivered file without de-duplication: file_id, [extra...], line_no, text.
+
+    For streams, where copies are dropped per file before the lines are cut.
+    """
+    exploded = text_files.select("file_id", *extra, F.posexplode(split_lines("body")).alias("pos", "text"))
+    return exploded.select("file_id", *extra, (F.col("pos") + 1).cast("int").alias("line_no"), "text")
+
+
 def document_lines(text_files: DataFrame, *extra: str, num_partitions: int | None = None) -> DataFrame:
     """One row per line of every distinct file: file_id, [extra...], line_no, text.
 
