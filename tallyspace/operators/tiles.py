@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,30 +44,51 @@ def sq_distances_to(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def stack(vectors: pd.Series, dim: int | None = None) -> np.ndarray:
-    """A (rows, dim) float64 matrix from a column of coordinate arrays."""
-    if len(vectors) == 0:
-        return np.zeros((0, dim or 0), dtype=np.float64)
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors.to_numpy()])
+def arrow_matrix(column) -> np.ndarray:
+    """A (rows, dim) float64 matrix from an Arrow column of equally long coordinate lists."""
+    import pyarrow as pa
 
+    arr = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if len(arr) == 0:
+        return np.zeros((0, 0), dtype=np.float64)
+    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return flat.reshape(len(arr), len(flat) // len(arr))
 
-def tile_sides(pdf: pd.DataFrame):
-    """Split one tile's rows into its two blocks: (ids_a, xa, ids_b, xb, diagonal)."""
-    lo = int(pdf["lo"].iat[0])
-    hi = int(pdf["hi"].iat[0])
+
+def tile_sides(key, table):
+    """Split one tile's rows into its two blocks: (ids_a, xa, ids_b, xb, diagonal).
+
+    ``key`` ends with the tile's (lo, hi) blocks; ``table`` has blk, id, v.
+    """
+    lo = key[-2].as_py()
+    hi = key[-1].as_py()
+    ids = table.column("id").to_numpy()
+    x = arrow_matrix(table.column("v"))
     if lo == hi:
-        ids = pdf["id"].to_numpy(dtype=np.int64)
-        x = stack(pdf["v"])
         return ids, x, ids, x, True
-    a = pdf[pdf["blk"].to_numpy() == lo]
-    b = pdf[pdf["blk"].to_numpy() == hi]
-    return (
-        a["id"].to_numpy(dtype=np.int64),
-        stack(a["v"]),
-        b["id"].to_numpy(dtype=np.int64),
-        stack(b["v"]),
-        False,
-    )
+    blk = table.column("blk").to_numpy()
+    a = blk == lo
+    b = ~a
+    return ids[a], x[a], ids[b], x[b], False
+
+
+def _result(key, group_cols: Sequence[str], columns: dict, names: Sequence[str]):
+    """An Arrow table of ``columns`` with the group values of ``key`` repeated in front."""
+    import pyarrow as pa
+
+    types = {"d2": pa.float64(), "id_a": pa.int64(), "id_b": pa.int64(), "sum_distance": pa.float64(),
+             "n_pairs": pa.int64(), "id": pa.int64(), "other": pa.int64()}
+    n = len(columns[names[0]])
+    arrays = [pa.array([key[i].as_py()] * n, type=key[i].type) for i in range(len(group_cols))]
+    arrays += [pa.array(columns[c], type=types[c]) for c in names]
+    return pa.Table.from_arrays(arrays, names=list(group_cols) + list(names))
+
+
+def compute_partitions(df: DataFrame) -> int:
+    """Number of parts for compute-heavy Python stages: at least one per core."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
 
 
 def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int) -> DataFrame:
@@ -82,14 +102,14 @@ def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int)
 def tiled(
     points: DataFrame,
     group_cols: Sequence[str],
-    kernel: Callable[[pd.DataFrame], pd.DataFrame],
+    kernel: Callable,
     schema: str,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Run ``kernel`` on every tile of every group of ``points`` (group..., id, v).
 
-    The kernel gets the rows of one tile (group..., lo, hi, blk, id, v) and returns
-    rows of ``schema``.
+    The kernel gets the tile's key (group..., lo, hi) and an Arrow table of its
+    rows (blk, id, v), and returns an Arrow table of ``schema``.
     """
     group_cols = list(group_cols)
     blocks = block_counts(points, group_cols, block_size).select(*group_cols, "nb")
@@ -107,22 +127,21 @@ def tiled(
         "id",
         "v",
     )
-    return tiles.groupBy(*group_cols, "lo", "hi").applyInPandas(kernel, schema)
-
-
-def _group_values(pdf: pd.DataFrame, group_cols: Sequence[str]) -> dict:
-    return {c: pdf[c].iat[0] for c in group_cols}
+    # Tiles are compute-heavy and small in bytes: spread them over every core
+    # explicitly, since size-based coalescing would pack them into a few tasks.
+    spread = tiles.repartition(compute_partitions(points), *group_cols, "lo", "hi")
+    return spread.groupBy(*group_cols, "lo", "hi").applyInArrow(kernel, schema)
 
 
 def farthest_pair_kernel(group_cols: Sequence[str]):
     """Tile kernel: the tile's farthest pair, ties to the smallest (id_a, id_b), id_a < id_b."""
     group_cols = list(group_cols)
+    names = ["d2", "id_a", "id_b"]
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids_a, xa, ids_b, xb, diagonal = tile_sides(pdf)
-        cols = group_cols + ["d2", "id_a", "id_b"]
+    def kernel(key, table):
+        ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
         if len(ids_a) == 0 or len(ids_b) == 0 or (diagonal and len(ids_a) < 2):
-            return pd.DataFrame(columns=cols)
+            return _result(key, group_cols, {c: [] for c in names}, names)
         d = sq_distances(xa, xb)
         if diagonal:
             d[np.tril_indices(len(ids_a))] = -np.inf
@@ -131,9 +150,8 @@ def farthest_pair_kernel(group_cols: Sequence[str]):
         first = np.minimum(ids_a[rows], ids_b[cols_idx])
         second = np.maximum(ids_a[rows], ids_b[cols_idx])
         pick = np.lexsort((second, first))[0]
-        out = _group_values(pdf, group_cols)
-        out.update({"d2": float(best), "id_a": int(first[pick]), "id_b": int(second[pick])})
-        return pd.DataFrame([out], columns=cols)
+        out = {"d2": [float(best)], "id_a": [int(first[pick])], "id_b": [int(second[pick])]}
+        return _result(key, group_cols, out, names)
 
     return kernel
 
@@ -141,22 +159,16 @@ def farthest_pair_kernel(group_cols: Sequence[str]):
 def distance_sum_kernel(group_cols: Sequence[str]):
     """Tile kernel: sum of distances and number of unordered pairs in the tile."""
     group_cols = list(group_cols)
+    names = ["sum_distance", "n_pairs"]
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids_a, xa, ids_b, xb, diagonal = tile_sides(pdf)
-        cols = group_cols + ["sum_distance", "n_pairs"]
+    def kernel(key, table):
+        ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
         if diagonal:
             m = len(ids_a)
-            if m < 2:
-                return pd.DataFrame(columns=cols)
-            d = np.sqrt(sq_distances(xa, xa)[np.triu_indices(m, 1)])
+            d = np.sqrt(sq_distances(xa, xa)[np.triu_indices(m, 1)]) if m >= 2 else np.zeros(0)
         else:
-            if len(ids_a) == 0 or len(ids_b) == 0:
-                return pd.DataFrame(columns=cols)
-            d = np.sqrt(sq_distances(xa, xb)).ravel()
-        out = _group_values(pdf, group_cols)
-        out.update({"sum_distance": float(np.sum(d)), "n_pairs": int(d.size)})
-        return pd.DataFrame([out], columns=cols)
+            d = np.sqrt(sq_distances(xa, xb)).ravel() if len(ids_a) and len(ids_b) else np.zeros(0)
+        return _result(key, group_cols, {"sum_distance": [float(np.sum(d))], "n_pairs": [int(d.size)]}, names)
 
     return kernel
 
@@ -188,10 +200,10 @@ def top_partners_kernel(group_cols: Sequence[str], k: int):
     group..., id, other, d2.
     """
     group_cols = list(group_cols)
+    names = ["id", "other", "d2"]
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids_a, xa, ids_b, xb, diagonal = tile_sides(pdf)
-        cols = group_cols + ["id", "other", "d2"]
+    def kernel(key, table):
+        ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
         parts = []
         if diagonal:
             if len(ids_a) >= 2:
@@ -206,18 +218,12 @@ def top_partners_kernel(group_cols: Sequence[str], k: int):
             dt = d.T
             r, c = _top_partners(dt, ids_a, k)
             parts.append((ids_b[r], ids_a[c], dt[r, c]))
-        if not parts:
-            return pd.DataFrame(columns=cols)
-        out = pd.DataFrame(
-            {
-                "id": np.concatenate([p[0] for p in parts]),
-                "other": np.concatenate([p[1] for p in parts]),
-                "d2": np.concatenate([p[2] for p in parts]),
-            }
-        )
-        for c in group_cols:
-            out[c] = pdf[c].iat[0]
-        return out[cols]
+        cols = {
+            "id": np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.int64),
+            "other": np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64),
+            "d2": np.concatenate([p[2] for p in parts]) if parts else np.zeros(0, dtype=np.float64),
+        }
+        return _result(key, group_cols, cols, names)
 
     return kernel
 

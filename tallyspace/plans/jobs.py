@@ -177,6 +177,15 @@ def valid_point_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pts.select("dataset", F.col("point_id").alias("id"), "v")
 
 
+def checkpointed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid typed points, validated once and checkpointed for jobs that make several passes.
+
+    The checkpoint lives in the session's shared folder, so later passes (and a
+    lost executor) read validated points instead of re-validating the table.
+    """
+    return valid_point_vectors(spark, tables_dir).checkpoint()
+
+
 def point_set_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.point_set_profile(point_vectors(spark, tables_dir))
 
@@ -208,19 +217,19 @@ def farthest_from_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diameter.exact_diameter(valid_point_vectors(spark, tables_dir))
+    return diameter.exact_diameter(checkpointed_points(spark, tables_dir))
 
 
 def farthest_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diameter.farthest_pairs(valid_point_vectors(spark, tables_dir))
+    return diameter.farthest_pairs(checkpointed_points(spark, tables_dir))
 
 
 def average_pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diameter.average_pairwise_distance(valid_point_vectors(spark, tables_dir))
+    return diameter.average_pairwise_distance(checkpointed_points(spark, tables_dir))
 
 
 def approx_average_pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diameter.approx_average_pairwise_distance(valid_point_vectors(spark, tables_dir))
+    return diameter.approx_average_pairwise_distance(checkpointed_points(spark, tables_dir))
 
 
 def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,53 +238,53 @@ def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_diameter_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diameter.approx_diameter_sampled(valid_point_vectors(spark, tables_dir), k=8, seed=1237784)
+    return diameter.approx_diameter_sampled(checkpointed_points(spark, tables_dir), k=8, seed=1237784)
 
 
 def k_center(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = kcenter.k_center(valid_point_vectors(spark, tables_dir), k=8)
+    out = kcenter.k_center(checkpointed_points(spark, tables_dir), k=8)
     return out.select("dataset", "rank", F.col("id").alias("point_id"), "radius")
 
 
 def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = kcenter.k_center_clustering(valid_point_vectors(spark, tables_dir), k=8)
+    out = kcenter.k_center_clustering(checkpointed_points(spark, tables_dir), k=8)
     return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kcenter.cluster_sizes(valid_point_vectors(spark, tables_dir), k=8)
+    return kcenter.cluster_sizes(checkpointed_points(spark, tables_dir), k=8)
 
 
 def k_center_radius_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kcenter.k_center_radius_curve(valid_point_vectors(spark, tables_dir), k=16)
+    return kcenter.k_center_radius_curve(checkpointed_points(spark, tables_dir), k=16)
 
 
 def k_center_via_coreset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = kcenter.k_center_via_coreset(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    out = kcenter.k_center_via_coreset(checkpointed_points(spark, tables_dir), k=8, l=4)
     return out.select("dataset", "rank", F.col("id").alias("point_id"), "radius")
 
 
 def approx_diameter_k_center(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kcenter.approx_diameter_k_center(valid_point_vectors(spark, tables_dir), k=8)
+    return kcenter.approx_diameter_k_center(checkpointed_points(spark, tables_dir), k=8)
 
 
 def coreset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = diversity.coreset(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    out = diversity.coreset(checkpointed_points(spark, tables_dir), k=8, l=4)
     return out.select("dataset", "bucket", "rank", F.col("id").alias("point_id"))
 
 
 def greedy_diverse_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = diversity.greedy_diverse_subset(valid_point_vectors(spark, tables_dir), k=8)
+    out = diversity.greedy_diverse_subset(checkpointed_points(spark, tables_dir), k=8)
     return out.select("dataset", "rank", F.col("id").alias("point_id"))
 
 
 def diversity_maximization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = diversity.diversity_maximization(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    out = diversity.diversity_maximization(checkpointed_points(spark, tables_dir), k=8, l=4)
     return out.select("dataset", "rank", F.col("id").alias("point_id"))
 
 
 def diversity_quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diversity.diversity_quality_comparison(valid_point_vectors(spark, tables_dir), k=8, l=4)
+    return diversity.diversity_quality_comparison(checkpointed_points(spark, tables_dir), k=8, l=4)
 
 
 # Reports -----------------------------------------------------------------------
