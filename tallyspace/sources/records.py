@@ -25,6 +25,8 @@ BAD_ID = "bad_id"
 EMPTY_LABEL = "empty_label"
 
 _INTEGER = r"^[+-]?[0-9]+\z"
+# Integer, one space, then the non-empty second token (up to the next space).
+_VALID_PREFIX = r"^([+-]?[0-9]+) ([^ ]+)"
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,32 +44,40 @@ def parse_records(label_lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def parse_record_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Parse lines row by row, without de-duplication (for streams that drop copies first)."""
-    tokens = split_words(drop_trailing_cr("line"))
-    parsed = lines.select("*", tokens.alias("_t"))
-    first = F.get(F.col("_t"), 0)
-    second = F.get(F.col("_t"), 1)
-    record_id = F.when(first.rlike(_INTEGER), first.try_cast("bigint"))
-    reason = (
-        F.when(F.size("_t") < 2, F.lit(TOO_FEW_TOKENS))
-        .when(record_id.isNull(), F.lit(BAD_ID))
-        .when(second == F.lit(""), F.lit(EMPTY_LABEL))
+    """Parse lines row by row, without de-duplication (for streams that drop copies first).
+
+    A line is valid exactly when it starts with an optionally signed integer, one
+    space and a non-space character: that is the split rule's "integer first
+    token, non-empty second token".  One anchored regular expression decides it,
+    so valid lines are never split; the token split only names the reason for
+    rejected lines.
+    """
+    text = drop_trailing_cr("line")
+    id_text = F.regexp_extract(text, _VALID_PREFIX, 1)
+    record_id = F.when(id_text != F.lit(""), id_text.try_cast("bigint"))
+    label = F.regexp_extract(text, _VALID_PREFIX, 2)
+    tokens = split_words(text)
+    first = F.get(tokens, 0)
+    why = (
+        F.when(F.size(tokens) < 2, F.lit(TOO_FEW_TOKENS))
+        .when(~first.rlike(_INTEGER) | first.try_cast("bigint").isNull(), F.lit(BAD_ID))
+        .otherwise(F.lit(EMPTY_LABEL))
     )
-    parsed = parsed.select("*", record_id.alias("_id"), second.alias("_label"), reason.alias("reason"))
-    valid = F.col("reason").isNull()
+    parsed = lines.select("*", record_id.alias("_id"))
+    valid = F.col("_id").isNotNull()
     return parsed.select(
         "line_id",
         *keep,
         "line",
-        F.when(valid, F.col("_id")).alias("id"),
-        F.when(valid, F.col("_label")).alias("label"),
-        "reason",
+        F.col("_id").alias("id"),
+        F.when(valid, label).alias("label"),
+        F.when(~valid, why).alias("reason"),
     )
 
 
 def valid_records(label_lines: DataFrame, *keep: str) -> DataFrame:
     """Valid distinct lines: line_id, [keep...], id, label."""
-    return parse_records(label_lines, *keep).where(F.col("reason").isNull()).select("line_id", *keep, "id", "label")
+    return parse_records(label_lines, *keep).where(F.col("id").isNotNull()).select("line_id", *keep, "id", "label")
 
 
 def read_labeled_records(label_lines: DataFrame) -> DataFrame:
