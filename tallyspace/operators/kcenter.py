@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspace.functions.vectors import sqdist
-from tallyspace.operators.centers import BROADCAST_CENTER_ROWS, nearest_center, pack_centers
-from tallyspace.operators.tiles import sq_distances_to
+from tallyspace.operators.centers import nearest_center, pack_centers
+from tallyspace.functions.shipping import ship_by_value
+from tallyspace.operators.tiles import arrow_matrix, sq_distances_to
 
-DEFAULT_CANDIDATES = 256
+DEFAULT_CANDIDATES = 1024
 
 
 @dataclass
@@ -83,6 +83,45 @@ def _advance(state: _Traversal, rows: list, limit: int) -> None:
         return
 
 
+def _scorer(group_cols: list, centers: dict):
+    """Arrow kernel: each non-center point with d2, its squared distance to the nearest center.
+
+    ``centers`` maps a group key to (center ids, center coordinates); it holds at
+    most k points per group and travels with the task.  Distances are summed
+    coordinate by coordinate like every other distance in the library.
+    """
+
+    def score(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = batch.select(group_cols).to_pandas()
+            for key, rows in keys.groupby(group_cols, sort=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                if key not in centers:
+                    continue
+                center_ids, center_vs = centers[key]
+                sub = batch.take(pa.array(rows))
+                ids = sub.column("id").to_numpy()
+                keep = ~np.isin(ids, center_ids)
+                if not keep.any():
+                    continue
+                sub = sub.filter(pa.array(keep))
+                x = arrow_matrix(sub.column("v"))
+                d2 = sq_distances_to(x, center_vs[0])
+                for c in center_vs[1:]:
+                    d2 = np.minimum(d2, sq_distances_to(x, c))
+                yield pa.RecordBatch.from_arrays(
+                    [sub.column(i) for i in range(sub.num_columns)] + [pa.array(d2, pa.float64())],
+                    names=list(sub.schema.names) + ["d2"],
+                )
+
+    return score
+
+
 def farthest_first(
     points: DataFrame,
     k: int,
@@ -119,28 +158,16 @@ def farthest_first(
             st.gaps.append(None)
             states[key] = st
         group_fields = _schema_of(points, group_cols)
-        center_schema = T.StructType(
-            group_fields
-            + [
-                T.StructField("cids", T.ArrayType(T.LongType())),
-                T.StructField("cvs", T.ArrayType(T.ArrayType(T.DoubleType()))),
-            ]
-        )
+        score_schema = T.StructType(list(points.schema.fields) + [T.StructField("d2", T.DoubleType())])
         while True:
             active = [key for key, st in states.items() if st.radius is None]
             if not active:
                 break
-            rows = [
-                (*key, states[key].ids, [[float(t) for t in v] for v in states[key].vectors]) for key in active
-            ]
-            centers = spark.createDataFrame(rows, center_schema)
-            n_rows = sum(len(states[key].ids) for key in active)
-            side = F.broadcast(centers) if n_rows <= BROADCAST_CENTER_ROWS else centers
-            scored = (
-                points.join(side, group_cols)
-                .where(~F.array_contains("cids", F.col("id")))
-                .select(*group_cols, "id", "v", F.array_min(F.transform("cvs", lambda c: sqdist("v", c))).alias("d2"))
-            )
+            # At most k points per active group, shipped with each scoring task.
+            current = {
+                key: (np.array(states[key].ids, dtype=np.int64), np.stack(states[key].vectors)) for key in active
+            }
+            scored = points.mapInArrow(_scorer(group_cols, current), score_schema)
             w = Window.partitionBy(*group_cols).orderBy(F.col("d2").desc(), F.col("id").asc())
             top = scored.select("*", F.row_number().over(w).alias("_r")).where(F.col("_r") <= candidates)
             found: dict[tuple, list] = {key: [] for key in active}
@@ -274,3 +301,6 @@ def approx_diameter_k_center(points: DataFrame, k: int = 8, group_cols: Sequence
     return groups.join(pairs, group_cols, "left").select(
         *group_cols, F.coalesce("distance", F.lit(0.0)).alias("approx_diameter")
     )
+
+
+ship_by_value(__name__)
