@@ -19,10 +19,17 @@ LINE_BREAK = r"\r\n|\r|\n"
 def split_lines(body: Column | str) -> Column:
     """Array of the lines of a text body; a final terminator adds no empty line.
 
-    An empty body gives no lines and ``"a\\n"`` gives one.
+    An empty body gives no lines and ``"a\\n"`` gives one.  The final terminator
+    is cut off before splitting, so the body is split only once.
     """
-    parts = F.split(F.col(body) if isinstance(body, str) else body, LINE_BREAK, -1)
-    return F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    c = F.col(body) if isinstance(body, str) else body
+    n = F.length(c)
+    trimmed = (
+        F.when(c.endswith("\r\n"), c.substr(F.lit(1), n - 2))
+        .when(c.endswith("\n") | c.endswith("\r"), c.substr(F.lit(1), n - 1))
+        .otherwise(c)
+    )
+    return F.when(n == 0, F.array().cast("array<string>")).otherwise(F.split(trimmed, LINE_BREAK, -1))
 
 
 def split_words(line: Column | str) -> Column:

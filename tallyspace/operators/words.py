@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspace.functions.shipping import ship_by_value
 from tallyspace.functions.text import split_words
+from tallyspace.session import materialize
 from tallyspace.sources.text import document_lines, line_words, line_words_with_position
 
 # Lines and words of the distinct files, in DuckDB, as reference SQL for tests.
@@ -249,8 +250,8 @@ def approx_heavy_hitter_words(text_files: DataFrame, phi: float = 0.001, eps: fl
     counters (Arrow compute inside the task); only the summaries are shuffled and
     summed, so every estimate is at most eps*N below the true count.  Every word
     with count >= phi*N is reported and none below (phi - eps)*N.  The small
-    merged summary is checkpointed so the total N and the candidates come from one
-    pass over the text.
+    merged summary is written once so the total N and the candidates come from
+    one pass over the text.
     """
     import math
 
@@ -259,7 +260,9 @@ def approx_heavy_hitter_words(text_files: DataFrame, phi: float = 0.001, eps: fl
     capacity = int(math.ceil(1.0 / eps))
     words = _words(text_files).select("word")
     summaries = words.mapInArrow(_misra_gries(capacity), "word string, cnt bigint, is_total boolean")
-    merged = summaries.groupBy("is_total", "word").agg(F.sum("cnt").cast("bigint").alias("cnt")).checkpoint()
+    merged = materialize(
+        summaries.groupBy("is_total", "word").agg(F.sum("cnt").cast("bigint").alias("cnt")), "heavy-hitters"
+    )
     total = merged.where(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
     threshold = (phi - eps) * total
     return merged.where(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold))).select(

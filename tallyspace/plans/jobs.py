@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspace.operators import centers, classes, diameter, diversity, kcenter, profile, words
 from tallyspace.plans import reports, tables
-from tallyspace.session import new_work_dir
+from tallyspace.session import materialize, new_work_dir
 from tallyspace.sources import points as point_sources
 from tallyspace.sources import records as record_sources
 from tallyspace.sources import text as text_sources
@@ -178,12 +178,12 @@ def valid_point_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkpointed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid typed points, validated once and checkpointed for jobs that make several passes.
+    """Valid typed points, validated once and written for jobs that make several passes.
 
-    The checkpoint lives in the session's shared folder, so later passes (and a
-    lost executor) read validated points instead of re-validating the table.
+    The table lives in the session's shared checkpoint folder, so later passes
+    (and a lost executor) read validated points instead of re-validating.
     """
-    return valid_point_vectors(spark, tables_dir).checkpoint()
+    return materialize(valid_point_vectors(spark, tables_dir), "valid-points")
 
 
 def point_set_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

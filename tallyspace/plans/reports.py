@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspace.operators import classes, diameter, diversity, kcenter
 from tallyspace.sources.points import read_points
 from tallyspace.sources.records import quarantine_bad_records
+from tallyspace.session import materialize
 from tallyspace.sources.text import document_lines, line_words
 
 # Per-dataset diameters of the coordinate-line points, in DuckDB, as reference SQL for tests.
@@ -93,12 +94,13 @@ def class_frequency_report(label_lines: DataFrame, k: int = 4) -> ClassFrequency
 
 
 def _parsed_points(point_lines: DataFrame) -> DataFrame:
-    """Valid points of coordinate lines (dataset, id, v), parsed once and checkpointed.
+    """Valid points of coordinate lines (dataset, id, v), parsed once and written.
 
-    Several jobs read them; the checkpoint in the session's shared folder cuts the
-    lineage, so a lost executor re-reads the parsed points instead of re-parsing.
+    Several jobs read them; the table in the session's shared checkpoint folder
+    cuts the lineage, so a lost executor re-reads parsed points instead of
+    re-parsing.
     """
-    return read_points(point_lines).select("dataset", "id", "v").checkpoint()
+    return materialize(read_points(point_lines).select("dataset", "id", "v"), "parsed-points")
 
 
 def diameter_comparison_report(point_lines: DataFrame, k: int = 8, seed: int = 1237784) -> DataFrame:

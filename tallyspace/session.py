@@ -64,3 +64,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under a fresh folder in the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` once and leaves a
+    columnar table that later passes scan with column pruning.  The folder is
+    new for every call and is not removed, so a lost executor can always re-read it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

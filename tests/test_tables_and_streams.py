@@ -52,3 +52,56 @@ def test_streams_count_once_across_restarts(spark, odd, scratch):
     streams.start_class_count(spark, os.path.join(landing, "*"), table, quarantine, checkpoint).awaitTermination()
     got = streams.read_class_totals(spark, table).toPandas()
     assert differences(got, classes.class_counts(lines).toPandas()) is None
+
+
+def test_word_stream_counts_redelivered_files_once(spark, scratch):
+    import datetime as dt
+
+    schema = "file_id bigint, path string, body string, written_at timestamp, arrived_at timestamp"
+    day = dt.datetime(2026, 11, 2, 10, 0)
+    # Made-up files; file 2 is delivered again in the second landing batch.
+    first = spark.createDataFrame([(1, "a", "x y\nx\n", day, day), (2, "b", "y  z", day, day)], schema)
+    second = spark.createDataFrame(
+        [(2, "b", "y  z", day, day), (3, "c", "", day, day + dt.timedelta(days=1))], schema
+    )
+    landing = os.path.join(scratch, "landing")
+    table, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    _land(first, landing, 0)
+    streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    _land(second, landing, 1)
+    streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    got = {r["word"]: r["cnt"] for r in streams.read_latest_counts(spark, table, ["word"]).collect()}
+    assert got == {"x": 2, "y": 2, "z": 1, "": 1}
+
+
+def test_hourly_counts_take_late_lines(spark, scratch):
+    import datetime as dt
+
+    schema = "line_id bigint, source_file string, line_no int, line string, written_at timestamp, arrived_at timestamp"
+    t0 = dt.datetime(2026, 11, 2, 10, 15)
+    early = spark.createDataFrame([(1, "f", 1, "1 a", t0, t0), (2, "f", 2, "2 a", t0, t0)], schema)
+    # A line written in the same hour that arrives three days later.
+    late = spark.createDataFrame([(3, "g", 1, "3 a", t0, t0 + dt.timedelta(days=3)), (4, "g", 2, "bad", t0, t0)], schema)
+    landing = os.path.join(scratch, "landing")
+    table, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    _land(early, landing, 0)
+    streams.start_hourly_class_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    _land(late, landing, 1)
+    streams.start_hourly_class_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    rows = streams.read_latest_counts(spark, table, ["hour_start", "label"]).collect()
+    assert [(r["hour_start"], r["label"], r["cnt"]) for r in rows] == [(dt.datetime(2026, 11, 2, 10, 0), "a", 3)]
+
+
+def test_center_assignment_stream_matches_batch(spark, odd, scratch):
+    from tallyspace.operators import centers as center_ops
+    from tallyspace.sources.points import valid_points
+
+    points = jobs.point_vectors(spark, odd)
+    refs = jobs.reference_centers(spark, odd)
+    landing = os.path.join(scratch, "landing")
+    table, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    _land(points, landing, 0)
+    streams.start_center_assignment(spark, os.path.join(landing, "*"), refs, table, checkpoint).awaitTermination()
+    got = spark.read.parquet(table).select("point_id", "dataset", "center_id", "distance").toPandas()
+    expected = center_ops.assign_to_centers(valid_points(points), refs).toPandas()
+    assert differences(got, expected) is None
