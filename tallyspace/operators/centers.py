@@ -28,24 +28,24 @@ pts AS (SELECT p.point_id AS id, p.dataset, p.coords AS v FROM point_vectors p J
         WHERE coords IS NOT NULL AND len(coords) = dim
           AND len(list_filter(coords, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0),
 """
-_SQDIST = "list_reduce(list_transform(list_zip({a}, {b}), lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda s, t: s + t)"
+DUCKDB_SQDIST = "list_reduce(list_transform(list_zip({a}, {b}), lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda s, t: s + t)"
 
 PAIRWISE_DISTANCES_SQL = (
     DUCKDB_VALID_POINTS_CTE
-    + f"""d AS (SELECT p.id AS point_id, c.center_id, sqrt({_SQDIST.format(a='p.v', b='c.coords')}) AS distance
+    + f"""d AS (SELECT p.id AS point_id, c.center_id, sqrt({DUCKDB_SQDIST.format(a='p.v', b='c.coords')}) AS distance
       FROM pts p JOIN reference_centers c USING (dataset))
 SELECT * FROM d"""
 )
 ASSIGN_TO_CENTERS_SQL = (
     DUCKDB_VALID_POINTS_CTE
-    + f"""d AS (SELECT p.id AS point_id, p.dataset, c.center_id, c.rank, {_SQDIST.format(a='p.v', b='c.coords')} AS d2
+    + f"""d AS (SELECT p.id AS point_id, p.dataset, c.center_id, c.rank, {DUCKDB_SQDIST.format(a='p.v', b='c.coords')} AS d2
       FROM pts p JOIN reference_centers c USING (dataset))
 SELECT point_id, dataset, arg_min(center_id, (d2, rank)) AS center_id, sqrt(min(d2)) AS distance
 FROM d GROUP BY point_id, dataset"""
 )
 FARTHEST_FROM_CENTERS_SQL = (
     DUCKDB_VALID_POINTS_CTE
-    + f"""d AS (SELECT p.id AS point_id, p.dataset, min({_SQDIST.format(a='p.v', b='c.coords')}) AS d2
+    + f"""d AS (SELECT p.id AS point_id, p.dataset, min({DUCKDB_SQDIST.format(a='p.v', b='c.coords')}) AS d2
       FROM pts p JOIN reference_centers c USING (dataset) GROUP BY ALL)
 SELECT dataset, arg_min(point_id, (-d2, point_id)) AS point_id, sqrt(max(d2)) AS radius FROM d GROUP BY dataset"""
 )

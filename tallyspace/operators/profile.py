@@ -12,6 +12,37 @@ from tallyspace.sources.text import document_lines
 
 
 
+# Per-dataset profiles of the typed points, in DuckDB, as reference SQL for tests.
+_DUCKDB_PROFILE_CTE = """
+WITH lens AS (SELECT dataset, len(coords) AS l, count(*) AS c FROM point_vectors
+              WHERE coords IS NOT NULL AND len(coords) > 0 GROUP BY ALL),
+dims AS (SELECT dataset, arg_min(l, (-c, l)) AS dim FROM lens GROUP BY dataset),
+prof AS (SELECT p.dataset, p.point_id, dims.dim, list_transform(p.coords, lambda x: x + 0.0) AS nv,
+                CASE WHEN p.coords IS NULL THEN 'null'
+                     WHEN len(p.coords) = 0 THEN 'empty'
+                     WHEN len(list_filter(p.coords, lambda x: x IS NULL)) > 0 THEN 'null_element'
+                     WHEN len(list_filter(p.coords, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'non_finite'
+                     WHEN dims.dim IS NULL OR len(p.coords) <> dims.dim THEN 'wrong_length' END AS defect
+         FROM point_vectors p LEFT JOIN dims USING (dataset))
+"""
+POINT_SET_PROFILE_SQL = (
+    _DUCKDB_PROFILE_CTE
+    + """SELECT dataset, CAST(any_value(dim) AS INTEGER) AS dimension, count(*) AS n_rows,
+       count(*) FILTER (WHERE defect = 'null') AS n_null, count(*) FILTER (WHERE defect = 'empty') AS n_empty,
+       count(*) FILTER (WHERE defect = 'null_element') AS n_null_element,
+       count(*) FILTER (WHERE defect = 'non_finite') AS n_non_finite,
+       count(*) FILTER (WHERE defect = 'wrong_length') AS n_wrong_length,
+       count(*) FILTER (WHERE defect IS NULL) AS n_valid,
+       count(DISTINCT nv) FILTER (WHERE defect IS NULL) AS n_distinct_valid
+FROM prof GROUP BY dataset"""
+)
+DISTINCT_POINT_COUNT_SQL = (
+    _DUCKDB_PROFILE_CTE
+    + """SELECT dataset, CAST(sum(m) AS BIGINT) AS n_points, count(*) AS n_distinct, max(m) AS max_multiplicity
+FROM (SELECT dataset, nv, count(*) AS m FROM prof WHERE defect IS NULL GROUP BY ALL) GROUP BY dataset"""
+)
+
+
 def distinct_point_count(points: DataFrame) -> DataFrame:
     """Per dataset: n_points, n_distinct, max_multiplicity of valid points (dataset, id, v).
 

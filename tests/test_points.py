@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tallyspace.operators import centers, diameter, diversity, kcenter
+from tallyspace.operators import centers, diameter, diversity, kcenter, profile
 from tallyspace.plans import jobs, reports
 from tallyspace.sources.points import parse_point_lines, profile_point_vectors
 from tests.compare import differences, duckdb_views
@@ -107,6 +107,11 @@ def test_few_candidates_still_exact(spark, sf001):
         ("assign_to_centers", centers.ASSIGN_TO_CENTERS_SQL),
         ("farthest_from_centers", centers.FARTHEST_FROM_CENTERS_SQL),
         ("read_points", reports.READ_POINTS_SQL),
+        ("exact_diameter", diameter.EXACT_DIAMETER_SQL),
+        ("farthest_pair", diameter.FARTHEST_PAIR_SQL),
+        ("average_pairwise_distance", diameter.AVERAGE_PAIRWISE_DISTANCE_SQL),
+        ("point_set_profile", profile.POINT_SET_PROFILE_SQL),
+        ("distinct_point_count", profile.DISTINCT_POINT_COUNT_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
