@@ -6,21 +6,24 @@ versions of the table and a log of applied batches under one folder: a merge
 writes version n+1 from version n and the batch, then logs the batch.  A run
 resumes from the last logged version; a batch re-applied after a crash between
 the two writes produces the same version again, so nothing is lost or counted
-twice.  Rewriting a version costs one pass over the table per batch; the
+twice.  The input is read once per run: a staging pass writes every pending
+batch, already reduced, partitioned by day, and each merge reads only its own
+partition.  Rewriting a version costs one pass over the table per batch; the
 rewrite is a plain distributed aggregation keyed by the table's key.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.operators.words import word_count
 from tallyspace.session import path_exists
 from tallyspace.sources.points import quarantine_bad_points, read_points
 from tallyspace.sources.records import quarantine_bad_records, valid_records
+from tallyspace.sources.text import document_lines, line_words
 
 RECORDS_COLUMNS = ["id", "label", "line_id", "written_at"]
 
@@ -95,28 +98,35 @@ class _VersionLog:
 def upsert_record_labels(label_lines: DataFrame, table_root: str) -> DataFrame:
     """Merge labelled-record lines into a records table, one arrival day at a time.
 
-    Each merge keeps, per id, the row with the latest (written_at, line_id), so
-    a late line never replaces a newer one and re-delivered lines change
-    nothing.  Days already in the log are skipped, so a rerun after a stop
-    resumes at the first unapplied day.  Returns the final table.
+    One pass stages every day's batch, already reduced to one row per id (its
+    latest line of that day), partitioned by day; each merge then reads only its
+    day.  A merge keeps, per id, the row with the latest (written_at, line_id), so
+    a late line never replaces a newer one and re-delivered lines change nothing.
+    Days already in the log are skipped, so a rerun after a stop resumes at the
+    first unapplied day.  Returns the final table.
     """
     spark = label_lines.sparkSession
     log = _VersionLog(spark, table_root)
     applied = log.applied()
     version = max(applied.values()) if applied else 0
-    for day in _arrival_days(label_lines):
-        key = day.isoformat()
-        if key in applied:
-            continue
-        batch = label_lines.where(F.to_date(F.col("arrived_at")) == F.lit(day))
-        incoming = valid_records(batch, "written_at").select("line_id", "id", "label", "written_at")
+    days = [d for d in _arrival_days(label_lines) if d.isoformat() not in applied]
+    if days:
+        staged_path = os.path.join(table_root, "_staged", uuid.uuid4().hex[:12])
+        records = valid_records(label_lines, "written_at", "arrived_at").withColumn("day", F.to_date("arrived_at"))
+        per_day = records.groupBy("day", "id").agg(F.max(F.struct("written_at", "line_id", "label")).alias("_b"))
+        per_day.select(
+            "day", "id", F.col("_b.line_id").alias("line_id"), F.col("_b.label").alias("label"),
+            F.col("_b.written_at").alias("written_at"),
+        ).write.partitionBy("day").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+    for day in days:
+        incoming = staged.where(F.col("day") == F.lit(day)).select("line_id", "id", "label", "written_at")
         if version:
             current = spark.read.parquet(log.version_path(version)).select("line_id", "id", "label", "written_at")
             incoming = current.unionByName(incoming)
-        merged = _latest_per_id(incoming)
-        merged.write.mode("overwrite").parquet(log.version_path(version + 1))
+        _latest_per_id(incoming).write.mode("overwrite").parquet(log.version_path(version + 1))
         version += 1
-        log.record(key, version)
+        log.record(day.isoformat(), version)
     if not version:
         return spark.createDataFrame([], "id bigint, label string, line_id bigint, written_at timestamp")
     return spark.read.parquet(log.version_path(version)).select(*RECORDS_COLUMNS)
@@ -126,32 +136,46 @@ def incremental_word_count_merge(text_files: DataFrame, table_root: str) -> Data
     """Keep a stored word-count table current, merging newly arrived files day by day.
 
     Each version stores the counts (word, cnt) and the ids of the files merged so
-    far.  A file id already merged is skipped when it arrives again, and days in
-    the log are skipped on a rerun, so no file is lost or counted twice.
-    Returns the final counts, equal to word_count over all distinct files.
+    far.  One pass stages, per arrival day, the word counts of the files first
+    delivered that day and not merged before, partitioned by day; each merge then
+    adds one day's counts.  A file id already merged is skipped when it arrives
+    again, and days in the log are skipped on a rerun, so no file is lost or
+    counted twice.  Returns the final counts, equal to word_count over all
+    distinct files.
     """
     spark = text_files.sparkSession
     log = _VersionLog(spark, table_root)
     applied = log.applied()
     version = max(applied.values()) if applied else 0
-    for day in _arrival_days(text_files):
-        key = day.isoformat()
-        if key in applied:
-            continue
-        batch = text_files.where(F.to_date(F.col("arrived_at")) == F.lit(day))
+    days = [d for d in _arrival_days(text_files) if d.isoformat() not in applied]
+    if days:
+        staged_path = os.path.join(table_root, "_staged", uuid.uuid4().hex[:12])
+        files = text_files.withColumn("day", F.to_date("arrived_at"))
+        first_day = files.groupBy("file_id").agg(F.min("day").alias("day"))
+        fresh = files.join(first_day, ["file_id", "day"])
         if version:
-            merged_ids = spark.read.parquet(log.version_path(version, "files"))
-            batch = batch.join(merged_ids, "file_id", "left_anti")
-            counts = spark.read.parquet(log.version_path(version, "counts"))
+            fresh = fresh.join(spark.read.parquet(log.version_path(version, "files")), "file_id", "left_anti")
+        counts = line_words(document_lines(fresh, "day"), "day").groupBy("day", "word").agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+        counts.write.partitionBy("day").parquet(os.path.join(staged_path, "counts"))
+        fresh.select("day", "file_id").distinct().write.partitionBy("day").parquet(os.path.join(staged_path, "files"))
+        staged_counts = spark.read.parquet(os.path.join(staged_path, "counts"))
+        staged_files = spark.read.parquet(os.path.join(staged_path, "files"))
+    for day in days:
+        day_counts = staged_counts.where(F.col("day") == F.lit(day)).select("word", "cnt")
+        day_files = staged_files.where(F.col("day") == F.lit(day)).select("file_id")
+        if version:
+            counts_now = spark.read.parquet(log.version_path(version, "counts")).unionByName(day_counts)
+            files_now = spark.read.parquet(log.version_path(version, "files")).unionByName(day_files)
         else:
-            merged_ids = spark.createDataFrame([], "file_id bigint")
-            counts = spark.createDataFrame([], "word string, cnt bigint")
-        new_counts = counts.unionByName(word_count(batch)).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        new_ids = merged_ids.unionByName(batch.select("file_id")).distinct()
-        new_counts.write.mode("overwrite").parquet(log.version_path(version + 1, "counts"))
-        new_ids.write.mode("overwrite").parquet(log.version_path(version + 1, "files"))
+            counts_now, files_now = day_counts, day_files
+        counts_now.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")).write.mode("overwrite").parquet(
+            log.version_path(version + 1, "counts")
+        )
+        files_now.distinct().write.mode("overwrite").parquet(log.version_path(version + 1, "files"))
         version += 1
-        log.record(key, version)
+        log.record(day.isoformat(), version)
     if not version:
         return spark.createDataFrame([], "word string, cnt bigint")
     return spark.read.parquet(log.version_path(version, "counts"))
