@@ -29,6 +29,16 @@ records AS (SELECT line_id, source_file, line_no, line, written_at, pid AS id, t
 """
 
 CLASS_COUNTS_SQL = DUCKDB_RECORDS_CTE + "SELECT label, count(*) AS cnt FROM records GROUP BY label ORDER BY label"
+CLASS_FREQUENCY_REPORT_SQL = (
+    DUCKDB_RECORDS_CTE
+    + """, per_label AS (SELECT label, count(*) AS cnt FROM records GROUP BY label)
+SELECT label, cnt, label = (SELECT label FROM per_label ORDER BY cnt DESC, label LIMIT 1) AS is_most_frequent
+FROM per_label"""
+)
+HOURLY_CLASS_COUNTS_SQL = (
+    DUCKDB_RECORDS_CTE
+    + "SELECT date_trunc('hour', written_at) AS hour_start, label, count(*) AS cnt FROM records GROUP BY ALL"
+)
 BUCKET_CLASS_COUNTS_SQL = (
     DUCKDB_RECORDS_CTE
     + "SELECT CAST(((id % 4) + 4) % 4 AS INTEGER) AS bucket, label, count(*) AS cnt FROM records GROUP BY ALL"

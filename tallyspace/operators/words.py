@@ -30,6 +30,7 @@ words AS (SELECT file_id, line_no, UNNEST(ws) AS word, UNNEST(range(1, len(ws) +
 """
 
 WORD_COUNT_SQL = DUCKDB_WORDS_CTE + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
+READ_DOCUMENTS_SQL = DUCKDB_WORDS_CTE + "SELECT file_id, CAST(line_no AS INTEGER) AS line_no, text FROM lines"
 TOKENIZE_SQL = DUCKDB_WORDS_CTE + "SELECT file_id, CAST(line_no AS INTEGER) AS line_no, CAST(pos AS INTEGER) AS pos, word FROM words"
 DOCUMENT_TERM_COUNTS_SQL = (
     DUCKDB_WORDS_CTE

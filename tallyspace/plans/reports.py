@@ -20,18 +20,29 @@ from tallyspace.sources.text import document_lines, line_words
 
 # Per-dataset diameters of the coordinate-line points, in DuckDB, as reference SQL for tests.
 DUCKDB_LINE_POINTS_CTE = r"""
-WITH d AS (SELECT DISTINCT line_id, dataset, line FROM point_lines),
+WITH d AS (SELECT DISTINCT line_id, dataset, source_file, line_no, line FROM point_lines),
 c AS (SELECT *, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS l FROM d),
 s AS (SELECT *, regexp_replace(l, ',+$', '') AS st FROM c),
 t AS (SELECT *, list_transform(CASE WHEN length(l) > 0 AND st = '' THEN []::VARCHAR[] ELSE string_split(st, ',') END,
                                lambda x: regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g')) AS tok FROM s),
 n AS (SELECT *, len(tok) AS nt FROM t),
 dims AS (SELECT dataset, arg_min(nt, (-c, nt)) AS dim FROM (SELECT dataset, nt, count(*) AS c FROM n GROUP BY ALL) GROUP BY dataset),
-pts AS (SELECT line_id AS id, n.dataset, list_transform(tok, lambda x: TRY_CAST(x AS DOUBLE)) AS v FROM n JOIN dims USING (dataset)
+pts AS (SELECT line_id AS id, n.dataset, list_transform(tok, lambda x: TRY_CAST(x AS DOUBLE)) AS v, source_file, line_no
+        FROM n JOIN dims USING (dataset)
         WHERE nt = dim AND len(list_filter(tok, lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))) = 0
           AND len(list_filter(list_transform(tok, lambda x: TRY_CAST(x AS DOUBLE)), lambda x: isinf(x) OR isnan(x))) = 0)
 """
 READ_POINTS_SQL = DUCKDB_LINE_POINTS_CTE + "SELECT id, dataset, v FROM pts"
+LOAD_POINT_VECTORS_TABLE_SQL = DUCKDB_LINE_POINTS_CTE + "SELECT id, dataset, v, source_file, line_no FROM pts"
+QUARANTINE_BAD_POINTS_SQL = (
+    DUCKDB_LINE_POINTS_CTE
+    + """SELECT line_id, dataset, line,
+       CASE WHEN len(list_filter(tok, lambda x: NOT (regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                                   OR regexp_full_match(x, '[+-]?(NaN|Infinity)')))) > 0 THEN 'not_a_number'
+            WHEN len(list_filter(tok, lambda x: isinf(TRY_CAST(x AS DOUBLE)) OR isnan(TRY_CAST(x AS DOUBLE)))) > 0 THEN 'not_finite'
+            ELSE 'wrong_dimension' END AS reason
+FROM n WHERE line_id NOT IN (SELECT id FROM pts)"""
+)
 
 
 def _check_k(k, name: str = "k") -> None:

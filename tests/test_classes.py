@@ -85,6 +85,7 @@ def test_results_do_not_depend_on_k(spark, odd):
         ("partition_rows", classes.PARTITION_ROWS_SQL),
         ("read_labeled_records", classes.READ_LABELED_RECORDS_SQL),
         ("quarantine_bad_records", classes.QUARANTINE_BAD_RECORDS_SQL),
+        ("class_frequency_report", classes.CLASS_FREQUENCY_REPORT_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):

@@ -107,6 +107,8 @@ def test_few_candidates_still_exact(spark, sf001):
         ("assign_to_centers", centers.ASSIGN_TO_CENTERS_SQL),
         ("farthest_from_centers", centers.FARTHEST_FROM_CENTERS_SQL),
         ("read_points", reports.READ_POINTS_SQL),
+        ("quarantine_bad_points", reports.QUARANTINE_BAD_POINTS_SQL),
+        ("load_point_vectors_table", reports.LOAD_POINT_VECTORS_TABLE_SQL),
         ("exact_diameter", diameter.EXACT_DIAMETER_SQL),
         ("farthest_pair", diameter.FARTHEST_PAIR_SQL),
         ("average_pairwise_distance", diameter.AVERAGE_PAIRWISE_DISTANCE_SQL),

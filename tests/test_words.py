@@ -91,6 +91,7 @@ def test_report_rejects_bad_k(spark):
         ("file_word_profile", words.FILE_WORD_PROFILE_SQL),
         ("average_word_length", words.AVERAGE_WORD_LENGTH_SQL),
         ("word_statistics_report", words.WORD_STATISTICS_REPORT_SQL),
+        ("read_documents", words.READ_DOCUMENTS_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
