@@ -68,8 +68,3 @@ def line_words_with_position(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_id", "line_no", F.posexplode(split_words("text")).alias("pos", "word")
     ).select("file_id", "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "word")
-
-
-def corpus_words(text_files: DataFrame) -> DataFrame:
-    """Every word occurrence of every distinct file, one row each: word."""
-    return line_words(document_lines(text_files))

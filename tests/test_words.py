@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tallyspace.functions.text import split_lines, split_words
 from tallyspace.operators import words
