@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +55,15 @@ def greedy_diverse_subset(
     spark = points.sparkSession
     group_cols = list(group_cols)
     pts = points.select(*group_cols, "id", "v")
-    counts = {tuple(r[c] for c in group_cols): r["n"] for r in pts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()}
-    by_id = Window.partitionBy(*group_cols).orderBy("id")
-    lowest = _rows_by_group(
-        pts.select(*group_cols, "id", F.row_number().over(by_id).alias("_r")).where(F.col("_r") <= k + 1).collect(),
+    # Per group: its size and its k+1 lowest ids (enough to find the lowest unpicked one).
+    small = tiles.per_partition(
+        pts,
         group_cols,
+        lambda key, x, ids: (len(ids), np.sort(ids)[: k + 1].tolist()),
+        [T.StructField("n", T.LongType()), T.StructField("low", T.ArrayType(T.LongType()))],
     )
+    counts = {key: sum(r["n"] for r in rows) for key, rows in small.items()}
+    lowest = {key: sorted(i for r in rows for i in r["low"])[: k + 1] for key, rows in small.items()}
     group_ddl = ", ".join(f"{c} {pts.schema[c].dataType.simpleString()}" for c in group_cols)
     partners = tiles.tiled(
         pts, group_cols, tiles.top_partners_kernel(group_cols, k), f"{group_ddl}, id bigint, other bigint, d2 double", block_size
@@ -79,7 +83,7 @@ def greedy_diverse_subset(
     )
     out_rows = []
     for key, n in counts.items():
-        ids_low = sorted(r["id"] for r in lowest.get(key, []))
+        ids_low = lowest.get(key, [])
         if n <= k:
             picks = ids_low[:n]
         else:

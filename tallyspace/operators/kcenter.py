@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tallyspace.operators.centers import nearest_center, pack_centers
 from tallyspace.functions.shipping import ship_by_value
-from tallyspace.operators.tiles import arrow_matrix, sq_distances_to
+from tallyspace.operators.tiles import arrow_matrix, per_partition, sq_distances_to
 
 DEFAULT_CANDIDATES = 1024
 
@@ -147,14 +147,27 @@ def farthest_first(
     group_cols = list(group_cols)
     points = points.select(*group_cols, "id", "v").persist()
     try:
-        firsts = points.groupBy(*group_cols).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
-        seeds = firsts.join(points, group_cols + ["id"]).collect()
+        def lowest(key, x, ids):
+            i = int(np.argmin(ids))
+            return len(ids), int(ids[i]), x[i].tolist()
+
+        seeds = per_partition(
+            points,
+            group_cols,
+            lowest,
+            [
+                T.StructField("n", T.LongType()),
+                T.StructField("id", T.LongType()),
+                T.StructField("v", T.ArrayType(T.DoubleType())),
+            ],
+        )
         states: dict[tuple, _Traversal] = {}
-        for r in seeds:
-            key = tuple(r[c] for c in group_cols)
-            st = _Traversal(n=r["n"], target=min(k, r["n"]))
-            st.ids.append(int(r["id"]))
-            st.vectors.append(np.asarray(r["v"], dtype=np.float64))
+        for key, rows in seeds.items():
+            n = sum(r["n"] for r in rows)
+            first = min(rows, key=lambda r: r["id"])
+            st = _Traversal(n=n, target=min(k, n))
+            st.ids.append(int(first["id"]))
+            st.vectors.append(np.asarray(first["v"], dtype=np.float64))
             st.gaps.append(None)
             states[key] = st
         group_fields = _schema_of(points, group_cols)

@@ -91,6 +91,42 @@ def compute_partitions(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
 
 
+def per_partition(points: DataFrame, group_cols: list, reduce, fields: list) -> dict:
+    """Run ``reduce(x, ids)`` on every group's rows of every partition and collect the results.
+
+    ``reduce`` gets the coordinates (rows, dim) and ids of one group within one
+    partition and returns a tuple of ``fields`` values.  Each partition yields
+    one small row per group it holds, with no shuffle; the driver gets
+    (partitions x groups) rows.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from pyspark.sql import types as T
+
+    out_schema = T.StructType([points.schema[c] for c in group_cols] + fields)
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches):
+        import pyarrow as pa
+
+        rows = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = batch.select(group_cols).to_pandas()
+            for key, idx in keys.groupby(group_cols, sort=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                sub = batch.take(pa.array(idx))
+                x = arrow_matrix(sub.column("v"))
+                rows.append(dict(zip(out_schema.names, (*key, *reduce(key, x, sub.column("id").to_numpy())))))
+        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+
+    found: dict = {}
+    for r in points.mapInArrow(run, out_schema).collect():
+        found.setdefault(tuple(r[c] for c in group_cols), []).append(r)
+    return found
+
+
 def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int) -> DataFrame:
     """Per group: n (points) and nb (blocks of about block_size points)."""
     counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
