@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from tallyspace.operators import tiles
 from tallyspace.operators.diameter import average_pairwise_distance
-from tallyspace.operators.kcenter import farthest_first
+from tallyspace.operators import local
+from tallyspace.operators.kcenter import parts_by_id, picks_by_group, farthest_first, farthest_first_states
 
 
 def _rows_by_group(rows, group_cols):
@@ -109,21 +110,36 @@ def coreset(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str]
     Columns: group..., bucket, rank, id, v.  Empty parts give no rows; a group
     has at most k*l rows.
     """
-    if l < 1:
-        raise ValueError("l must be at least 1")
     group_cols = list(group_cols)
-    parted = points.select(*group_cols, F.pmod(F.col("id"), F.lit(l)).cast("int").alias("bucket"), "id", "v")
-    picks, _ = farthest_first(parted, k, group_cols + ["bucket"])
+    picks, _ = farthest_first(parts_by_id(points, group_cols, l), k, group_cols + ["bucket"])
     return picks.select(*group_cols, "bucket", "rank", "id", "v")
 
 
 def diversity_maximization(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Two rounds: a coreset of l parts, then greedy farthest pairs on it: group..., rank, id, v."""
+    """Two rounds: a coreset of l parts, then greedy farthest pairs on it: group..., rank, id, v.
+
+    The coreset holds at most k*l points per group and is already on the driver
+    after round one, so the greedy round runs there (see
+    :mod:`tallyspace.operators.local`) with the same distances and tie rules as
+    :func:`greedy_diverse_subset`.
+    """
+    spark = points.sparkSession
     group_cols = list(group_cols)
-    core = coreset(points, k, l, group_cols).select(*group_cols, "id", "v")
-    chosen = greedy_diverse_subset(core, k, group_cols)
-    # The coreset holds at most k*l rows per group.
-    return chosen.join(F.broadcast(core), group_cols + ["id"]).select(*group_cols, "rank", "id", "v")
+    states, fields = farthest_first_states(parts_by_id(points, group_cols, l), k, group_cols + ["bucket"])
+    rows = []
+    for key, (ids, x) in picks_by_group(states, len(group_cols)).items():
+        coords = {int(i): v for i, v in zip(ids, x)}
+        picks = local.greedy_pairs(ids, x, k)
+        rows += [(*key, rank + 1, p, [float(t) for t in coords[p]]) for rank, p in enumerate(picks)]
+    schema = T.StructType(
+        fields[: len(group_cols)]
+        + [
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("v", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def with_vectors(picks: DataFrame, points: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -128,6 +128,42 @@ def farthest_first(
     group_cols: Sequence[str] = ("dataset",),
     candidates: int = DEFAULT_CANDIDATES,
 ) -> tuple[DataFrame, DataFrame]:
+    """Farthest-first traversal of every group, as two small DataFrames (see
+    :func:`farthest_first_states`): picks (group..., rank, id, v, gap) and radii
+    (group..., radius)."""
+    states, group_fields = farthest_first_states(points, k, group_cols, candidates)
+    return _picks_frame(points.sparkSession, states, group_fields), _radii_frame(points.sparkSession, states, group_fields)
+
+
+def _picks_frame(spark, states: dict, group_fields: list) -> DataFrame:
+    pick_schema = T.StructType(
+        group_fields
+        + [
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("v", T.ArrayType(T.DoubleType())),
+            T.StructField("gap", T.DoubleType()),
+        ]
+    )
+    pick_rows = [
+        (*key, i + 1, st.ids[i], [float(t) for t in st.vectors[i]], st.gaps[i])
+        for key, st in states.items()
+        for i in range(len(st.ids))
+    ]
+    return spark.createDataFrame(pick_rows, pick_schema)
+
+
+def _radii_frame(spark, states: dict, group_fields: list) -> DataFrame:
+    radius_schema = T.StructType(group_fields + [T.StructField("radius", T.DoubleType())])
+    return spark.createDataFrame([(*key, st.radius) for key, st in states.items()], radius_schema)
+
+
+def farthest_first_states(
+    points: DataFrame,
+    k: int,
+    group_cols: Sequence[str] = ("dataset",),
+    candidates: int = DEFAULT_CANDIDATES,
+) -> tuple[dict, list]:
     """Farthest-first traversal of every group of ``points`` (group..., id, v).
 
     The first center is the lowest id; each next one is the non-center point
@@ -195,23 +231,7 @@ def farthest_first(
                 raise RuntimeError("farthest-first made no progress; point ids must be unique within a group")
     finally:
         points.unpersist()
-    pick_schema = T.StructType(
-        group_fields
-        + [
-            T.StructField("rank", T.IntegerType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("v", T.ArrayType(T.DoubleType())),
-            T.StructField("gap", T.DoubleType()),
-        ]
-    )
-    pick_rows = [
-        (*key, i + 1, st.ids[i], [float(t) for t in st.vectors[i]], st.gaps[i])
-        for key, st in states.items()
-        for i in range(len(st.ids))
-    ]
-    radius_schema = T.StructType(group_fields + [T.StructField("radius", T.DoubleType())])
-    radius_rows = [(*key, st.radius) for key, st in states.items()]
-    return spark.createDataFrame(pick_rows, pick_schema), spark.createDataFrame(radius_rows, radius_schema)
+    return states, group_fields
 
 
 def radius_to_centers(points: DataFrame, picks: DataFrame, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
@@ -285,35 +305,70 @@ def k_center_radius_curve(points: DataFrame, k: int = 16, group_cols: Sequence[s
     )
 
 
+def picks_by_group(states: dict, n_group_cols: int) -> dict:
+    """Group key -> (ids, coordinates) of all picks of its parts."""
+    members: dict[tuple, list] = {}
+    for key, st in states.items():
+        members.setdefault(key[:n_group_cols], []).extend(zip(st.ids, st.vectors))
+    return {
+        key: (np.array([m[0] for m in rows], dtype=np.int64), np.stack([m[1] for m in rows]))
+        for key, rows in members.items()
+    }
+
+
+def parts_by_id(points: DataFrame, group_cols: list, l: int) -> DataFrame:
+    if l < 1:
+        raise ValueError("l must be at least 1")
+    return points.select(*group_cols, F.pmod(F.col("id"), F.lit(l)).cast("int").alias("bucket"), "id", "v")
+
+
 def k_center_via_coreset(
     points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)
 ) -> DataFrame:
     """Two rounds: farthest-first in each part id mod l, then over the union of picks.
 
+    The union holds at most k*l points per group and is already on the driver,
+    so the second round runs there (see :mod:`tallyspace.operators.local`).
     Columns: group..., rank, id, radius (largest distance from any point of the
-    group to its nearest final center).
+    group to its nearest final center, measured over all points by Spark).
     """
+    from tallyspace.operators import local
+
+    spark = points.sparkSession
     group_cols = list(group_cols)
-    parted = points.select(*group_cols, F.pmod(F.col("id"), F.lit(l)).cast("int").alias("bucket"), "id", "v")
-    first_round, _ = farthest_first(parted, k, group_cols + ["bucket"])
-    union = first_round.select(*group_cols, "id", "v")
-    final, _ = farthest_first(union, k, group_cols)
-    radius = radius_to_centers(points, final.select(*group_cols, "rank", "id", "v"), group_cols)
+    states, fields = farthest_first_states(parts_by_id(points, group_cols, l), k, group_cols + ["bucket"])
+    rows = []
+    for key, (ids, x) in picks_by_group(states, len(group_cols)).items():
+        picks, _ = local.farthest_first(ids, x, k)
+        coords = {int(i): v for i, v in zip(ids, x)}
+        rows += [(*key, rank + 1, p, [float(t) for t in coords[p]]) for rank, p in enumerate(picks)]
+    schema = T.StructType(
+        fields[: len(group_cols)]
+        + [
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("v", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    final = spark.createDataFrame(rows, schema)
+    radius = radius_to_centers(points, final, group_cols)
     return final.join(radius, group_cols).select(*group_cols, "rank", "id", "radius")
 
 
 def approx_diameter_k_center(points: DataFrame, k: int = 8, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Exact diameter of the k farthest-first centers: group..., approx_diameter (0 for one center)."""
-    from tallyspace.operators.diameter import farthest_pairs
+    """Exact diameter of the k farthest-first centers: group..., approx_diameter (0 for one center).
+
+    The centers (k per group) are on the driver after the traversal, which
+    measures their diameter directly.
+    """
+    from tallyspace.operators import local
 
+    spark = points.sparkSession
     group_cols = list(group_cols)
-    picks, _ = farthest_first(points, k, group_cols)
-    centers = picks.select(*group_cols, "id", "v")
-    pairs = farthest_pairs(centers, group_cols, prune=False)
-    groups = centers.select(*group_cols).distinct()
-    return groups.join(pairs, group_cols, "left").select(
-        *group_cols, F.coalesce("distance", F.lit(0.0)).alias("approx_diameter")
-    )
+    states, fields = farthest_first_states(points, k, group_cols)
+    schema = T.StructType(fields + [T.StructField("approx_diameter", T.DoubleType())])
+    rows = [(*key, local.diameter(np.stack(st.vectors))) for key, st in states.items()]
+    return spark.createDataFrame(rows, schema)
 
 
 ship_by_value(__name__)
