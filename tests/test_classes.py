@@ -42,8 +42,8 @@ def test_parse(spark, line, record, reason):
     assert ((r["id"], r["label"]) if record else None) == record
 
 
-def test_fixture_counts(spark):
-    # Ids 0..6 with labels b a b a c a b, plus a class named like the size figure.
+def test_small_record_set(spark):
+    # Made-up lines: ids 0..6 with labels b a b a c a b, plus a class named like the size figure.
     lines = _lines(spark, [f"{i} {c}" for i, c in enumerate("babacab")] + ["8 maxPartitionSize"])
     got = sorted(tuple(r) for r in classes.bucket_class_counts(lines, k=2).collect())
     assert got == [(0, "b", 3), (0, "c", 1), (0, "maxPartitionSize", 1), (1, "a", 3)]

@@ -80,7 +80,7 @@ def test_hourly_counts_take_late_lines(spark, scratch):
     schema = "line_id bigint, source_file string, line_no int, line string, written_at timestamp, arrived_at timestamp"
     t0 = dt.datetime(2026, 11, 2, 10, 15)
     early = spark.createDataFrame([(1, "f", 1, "1 a", t0, t0), (2, "f", 2, "2 a", t0, t0)], schema)
-    # A line written in the same hour that arrives three days later.
+    # Made-up lines; the third is written in the same hour but arrives three days later.
     late = spark.createDataFrame([(3, "g", 1, "3 a", t0, t0 + dt.timedelta(days=3)), (4, "g", 2, "bad", t0, t0)], schema)
     landing = os.path.join(scratch, "landing")
     table, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "c")
