@@ -57,14 +57,23 @@ def greedy_diverse_subset(
     group_cols = list(group_cols)
     pts = points.select(*group_cols, "id", "v")
     # Per group: its size and its k+1 lowest ids (enough to find the lowest unpicked one).
-    small = tiles.per_partition(
+    partial = tiles.per_partition(
         pts,
         group_cols,
         lambda key, x, ids: (len(ids), np.sort(ids)[: k + 1].tolist()),
         [T.StructField("n", T.LongType()), T.StructField("low", T.ArrayType(T.LongType()))],
     )
-    counts = {key: sum(r["n"] for r in rows) for key, rows in small.items()}
-    lowest = {key: sorted(i for r in rows for i in r["low"])[: k + 1] for key, rows in small.items()}
+    counts = {key: r["n"] for key, r in tiles.by_group(partial.groupBy(*group_cols).agg(F.sum("n").alias("n")).collect(), group_cols).items()}
+    by_id = Window.partitionBy(*group_cols).orderBy("id")
+    low_rows = (
+        partial.select(*group_cols, F.explode("low").alias("id"))
+        .select(*group_cols, "id", F.row_number().over(by_id).alias("_r"))
+        .where(F.col("_r") <= k + 1)
+        .collect()
+    )
+    lowest: dict[tuple, list] = {}
+    for r in sorted(low_rows, key=lambda r: r["id"]):
+        lowest.setdefault(tuple(r[c] for c in group_cols), []).append(int(r["id"]))
     group_ddl = ", ".join(f"{c} {pts.schema[c].dataType.simpleString()}" for c in group_cols)
     partners = tiles.tiled(
         pts, group_cols, tiles.top_partners_kernel(group_cols, k), f"{group_ddl}, id bigint, other bigint, d2 double", block_size

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tallyspace.operators.centers import nearest_center, pack_centers
 from tallyspace.functions.shipping import ship_by_value
-from tallyspace.operators.tiles import arrow_matrix, per_partition, sq_distances_to
+from tallyspace.operators.tiles import arrow_matrix, by_group, per_partition, sq_distances_to
 
 DEFAULT_CANDIDATES = 1024
 
@@ -187,7 +187,7 @@ def farthest_first_states(
             i = int(np.argmin(ids))
             return len(ids), int(ids[i]), x[i].tolist()
 
-        seeds = per_partition(
+        partial = per_partition(
             points,
             group_cols,
             lowest,
@@ -197,10 +197,11 @@ def farthest_first_states(
                 T.StructField("v", T.ArrayType(T.DoubleType())),
             ],
         )
+        # One small row per partition and group; only one row per group is collected.
+        seeds = partial.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.min_by("v", "id").alias("v"), F.min("id").alias("id"))
         states: dict[tuple, _Traversal] = {}
-        for key, rows in seeds.items():
-            n = sum(r["n"] for r in rows)
-            first = min(rows, key=lambda r: r["id"])
+        for key, first in by_group(seeds.collect(), group_cols).items():
+            n = first["n"]
             st = _Traversal(n=n, target=min(k, n))
             st.ids.append(int(first["id"]))
             st.vectors.append(np.asarray(first["v"], dtype=np.float64))

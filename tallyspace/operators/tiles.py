@@ -91,17 +91,17 @@ def compute_partitions(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
 
 
-def per_partition(points: DataFrame, group_cols: list, reduce, fields: list) -> dict:
-    """Run ``reduce(x, ids)`` on every group's rows of every partition and collect the results.
+def per_partition(points: DataFrame, group_cols: list, reduce, fields: list) -> DataFrame:
+    """Partial results of ``reduce(key, x, ids)`` for every group within every partition.
 
     ``reduce`` gets the coordinates (rows, dim) and ids of one group within one
     partition and returns a tuple of ``fields`` values.  Each partition yields
-    one small row per group it holds, with no shuffle; the driver gets
-    (partitions x groups) rows.
+    one small row per group it holds, with no shuffle; callers combine the
+    partial rows with a Spark aggregation and collect one row per group, so the
+    driver never holds per-partition data.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_schema
 
     out_schema = T.StructType([points.schema[c] for c in group_cols] + fields)
     arrow_schema = to_arrow_schema(out_schema)
@@ -121,10 +121,12 @@ def per_partition(points: DataFrame, group_cols: list, reduce, fields: list) ->
                 rows.append(dict(zip(out_schema.names, (*key, *reduce(key, x, sub.column("id").to_numpy())))))
         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    found: dict = {}
-    for r in points.mapInArrow(run, out_schema).collect():
-        found.setdefault(tuple(r[c] for c in group_cols), []).append(r)
-    return found
+    return points.select(*group_cols, "id", "v").mapInArrow(run, out_schema)
+
+
+def by_group(rows, group_cols) -> dict:
+    """Collected rows keyed by their group values."""
+    return {tuple(r[c] for c in group_cols): r for r in rows}
 
 
 def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int) -> DataFrame:
