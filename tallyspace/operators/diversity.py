@@ -124,15 +124,14 @@ def coreset(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str]
     return picks.select(*group_cols, "bucket", "rank", "id", "v")
 
 
-def diversity_maximization(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Two rounds: a coreset of l parts, then greedy farthest pairs on it: group..., rank, id, v.
+def two_round_picks(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)):
+    """Driver-side picks of the two-round algorithm: (rows of group..., rank, id, v), group fields).
 
     The coreset holds at most k*l points per group and is already on the driver
     after round one, so the greedy round runs there (see
     :mod:`tallyspace.operators.local`) with the same distances and tie rules as
     :func:`greedy_diverse_subset`.
     """
-    spark = points.sparkSession
     group_cols = list(group_cols)
     states, fields = farthest_first_states(parts_by_id(points, group_cols, l), k, group_cols + ["bucket"])
     rows = []
@@ -140,15 +139,21 @@ def diversity_maximization(points: DataFrame, k: int = 8, l: int = 4, group_cols
         coords = {int(i): v for i, v in zip(ids, x)}
         picks = local.greedy_pairs(ids, x, k)
         rows += [(*key, rank + 1, p, [float(t) for t in coords[p]]) for rank, p in enumerate(picks)]
+    return rows, fields[: len(group_cols)]
+
+
+def diversity_maximization(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Two rounds: a coreset of l parts, then greedy farthest pairs on it: group..., rank, id, v."""
+    rows, fields = two_round_picks(points, k, l, group_cols)
     schema = T.StructType(
-        fields[: len(group_cols)]
+        fields
         + [
             T.StructField("rank", T.IntegerType()),
             T.StructField("id", T.LongType()),
             T.StructField("v", T.ArrayType(T.DoubleType())),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return points.sparkSession.createDataFrame(rows, schema)
 
 
 def with_vectors(picks: DataFrame, points: DataFrame, group_cols: Sequence[str]) -> DataFrame:

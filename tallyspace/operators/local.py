@@ -67,3 +67,11 @@ def diameter(x: np.ndarray) -> float:
     if len(x) < 2:
         return 0.0
     return math.sqrt(sq_distances(x, x).max())
+
+
+def mean_distance(x: np.ndarray) -> float | None:
+    """Mean distance over unordered pairs of rows (None below two rows)."""
+    n = len(x)
+    if n < 2:
+        return None
+    return float(np.sqrt(sq_distances(x, x)[np.triu_indices(n, 1)]).mean())

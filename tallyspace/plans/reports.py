@@ -7,12 +7,15 @@ partition, the rejected lines) come back alongside it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspace.operators import classes, diameter, diversity, kcenter
+from tallyspace.operators import classes, diameter, diversity, kcenter, local
 from tallyspace.sources.points import read_points
 from tallyspace.sources.records import quarantine_bad_records
 from tallyspace.session import materialize
@@ -115,21 +118,43 @@ def _parsed_points(point_lines: DataFrame) -> DataFrame:
 
 
 def diameter_comparison_report(point_lines: DataFrame, k: int = 8, seed: int = 1237784) -> DataFrame:
-    """Per point set: dataset, n_points, diameter, sampled_diameter, kcenter_diameter."""
+    """Per point set: dataset, n_points, diameter, sampled_diameter, kcenter_diameter.
+
+    The three estimates are independent jobs over the same parsed points, each
+    returning one row per set; they run as concurrent Spark jobs.
+    """
     _check_k(k)
+    spark = point_lines.sparkSession
     points = _parsed_points(point_lines)
-    exact = diameter.exact_diameter(points)
-    sampled = diameter.approx_diameter_sampled(points, k, seed).withColumnRenamed("approx_diameter", "sampled_diameter")
-    kc = kcenter.approx_diameter_k_center(points, k).withColumnRenamed("approx_diameter", "kcenter_diameter")
-    joined = exact.join(sampled, "dataset", "left").join(kc, "dataset", "left")
-    return joined.select("dataset", "n_points", "diameter", "sampled_diameter", "kcenter_diameter")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        exact = pool.submit(lambda: diameter.exact_diameter(points).collect())
+        sampled = pool.submit(lambda: diameter.approx_diameter_sampled(points, k, seed).collect())
+        centers = pool.submit(lambda: kcenter.approx_diameter_k_center(points, k).collect())
+        by_set = {r["dataset"]: r for r in exact.result()}
+        sampled_by = {r["dataset"]: r["approx_diameter"] for r in sampled.result()}
+        centers_by = {r["dataset"]: r["approx_diameter"] for r in centers.result()}
+    rows = [
+        (ds, r["n_points"], r["diameter"], sampled_by.get(ds), centers_by.get(ds)) for ds, r in by_set.items()
+    ]
+    return spark.createDataFrame(
+        rows,
+        "dataset string, n_points bigint, diameter double, sampled_diameter double, kcenter_diameter double",
+    )
 
 
 def diversity_maximization_report(point_lines: DataFrame, k: int = 8, l: int = 4) -> DataFrame:
-    """Per point set and pick: dataset, rank, id, avg_distance (mean distance among its picks)."""
+    """Per point set and pick: dataset, rank, id, avg_distance (mean distance among its picks).
+
+    The picks (k per set) are on the driver after the two rounds, which measures
+    their mean distance directly.
+    """
     _check_k(k)
     _check_k(l, "l")
-    points = _parsed_points(point_lines)
-    picks = diversity.diversity_maximization(points, k, l)
-    quality = diameter.average_pairwise_distance(picks.select("dataset", "id", "v")).select("dataset", "avg_distance")
-    return picks.join(quality, "dataset").select("dataset", "rank", "id", "avg_distance")
+    spark = point_lines.sparkSession
+    rows, _ = diversity.two_round_picks(_parsed_points(point_lines), k, l)
+    quality = {}
+    for ds in {r[0] for r in rows}:
+        picks = [r for r in rows if r[0] == ds]
+        quality[ds] = local.mean_distance(np.array([r[3] for r in picks]))
+    out = [(r[0], r[1], r[2], quality[r[0]]) for r in rows]
+    return spark.createDataFrame(out, "dataset string, rank int, id bigint, avg_distance double")

@@ -121,3 +121,26 @@ def test_against_duckdb(spark, odd, name, sql):
     duckdb_views(con, odd)
     got = getattr(jobs, name)(spark, odd).toPandas()
     assert differences(got, con.execute(sql).df()) is None
+
+
+def test_reports_agree_with_their_operators(spark, odd):
+    from tallyspace.sources.points import read_points
+    from tests import bruteforce as bf
+
+    lines = jobs.point_lines(spark, odd)
+    pts = read_points(lines).select("dataset", "id", "v")
+    exact = {r["dataset"]: r for r in diameter.exact_diameter(pts).collect()}
+    for r in jobs.diameter_comparison_report(spark, odd).collect():
+        d = exact[r["dataset"]]["diameter"]
+        assert r["n_points"] == exact[r["dataset"]]["n_points"]
+        assert r["diameter"] == pytest.approx(d)
+        assert d / 2 - 1e-9 <= r["sampled_diameter"] <= d + 1e-9
+        assert d / 2 - 1e-9 <= r["kcenter_diameter"] <= d + 1e-9
+    report = jobs.diversity_maximization_report(spark, odd).toPandas()
+    picks = diversity.diversity_maximization(pts).toPandas()
+    for ds, group in picks.groupby("dataset"):
+        got = report[report.dataset == ds].sort_values("rank")
+        assert list(got["id"]) == list(group.sort_values("rank")["id"])
+        import numpy as np
+
+        assert got["avg_distance"].iloc[0] == pytest.approx(bf.average_distance(np.stack(group["v"].to_list())))
