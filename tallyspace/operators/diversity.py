@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspace.operators import tiles
-from tallyspace.operators.diameter import average_pairwise_distance
 from tallyspace.operators import local
 from tallyspace.operators.kcenter import parts_by_id, picks_by_group, farthest_first, farthest_first_states
 
@@ -156,28 +155,40 @@ def diversity_maximization(points: DataFrame, k: int = 8, l: int = 4, group_cols
     return points.sparkSession.createDataFrame(rows, schema)
 
 
-def with_vectors(picks: DataFrame, points: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Attach coordinates to picks (at most k rows per group, so broadcast)."""
-    return points.join(F.broadcast(picks), list(group_cols) + ["id"]).select(*group_cols, "rank", "id", "v")
-
-
 def diversity_quality_comparison(
     points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)
 ) -> DataFrame:
     """Mean pairwise distance of the two-round picks against greedy on all points.
 
     Columns: group..., coreset_avg, full_avg, ratio (null if either is null or
-    full_avg is 0).
+    full_avg is 0).  Both pick sets hold at most k points per group, so their
+    means are measured on the driver.
     """
+    spark = points.sparkSession
     group_cols = list(group_cols)
-    two_round = diversity_maximization(points, k, l, group_cols)
-    full = with_vectors(greedy_diverse_subset(points, k, group_cols), points, group_cols)
-    a = average_pairwise_distance(two_round.select(*group_cols, "id", "v"), group_cols).select(
-        *group_cols, F.col("avg_distance").alias("coreset_avg")
-    )
-    b = average_pairwise_distance(full.select(*group_cols, "id", "v"), group_cols).select(
-        *group_cols, F.col("avg_distance").alias("full_avg")
+    n = len(group_cols)
+    rows, fields = two_round_picks(points, k, l, group_cols)
+    two_round: dict[tuple, list] = {}
+    for r in rows:
+        two_round.setdefault(tuple(r[:n]), []).append(r[n + 2])
+    full_picks = greedy_diverse_subset(points, k, group_cols)
+    # At most k rows per group, built on the driver.
+    full_rows = points.join(F.broadcast(full_picks), group_cols + ["id"]).select(*group_cols, "v").collect()
+    full: dict[tuple, list] = {}
+    for r in full_rows:
+        full.setdefault(tuple(r[c] for c in group_cols), []).append(r["v"])
+    out = []
+    for key in sorted(set(two_round) | set(full)):
+        a = local.mean_distance(np.array(two_round[key])) if key in two_round else None
+        b = local.mean_distance(np.array(full[key])) if key in full else None
+        ratio = a / b if a is not None and b else None
+        out.append((*key, a, b, ratio))
+    schema = T.StructType(
+        fields
+        + [
+            T.StructField("coreset_avg", T.DoubleType()),
+            T.StructField("full_avg", T.DoubleType()),
+            T.StructField("ratio", T.DoubleType()),
+        ]
     )
-    joined = a.join(b, group_cols, "full")
-    ratio = F.when(F.col("full_avg") != 0, F.col("coreset_avg") / F.col("full_avg"))
-    return joined.select(*group_cols, "coreset_avg", "full_avg", ratio.alias("ratio"))
+    return spark.createDataFrame(out, schema)

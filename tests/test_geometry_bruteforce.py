@@ -82,3 +82,21 @@ def test_greedy_and_two_rounds(spark, case):
                 union += bf.farthest_first(ids[mask], x[mask], 8)[0]
         index = np.array([np.flatnonzero(ids == u)[0] for u in union])
         assert list(two[two.dataset == ds].sort_values("rank").point_id) == bf.greedy(ids[index], x[index], 8)
+
+
+def test_quality_comparison(spark, case):
+    tables, points = case
+    got = {r["dataset"]: r for r in jobs.diversity_quality_comparison(spark, tables).collect()}
+    for ds, (ids, x) in points.items():
+        full = bf.greedy(ids, x, 8)
+        full_avg = bf.average_distance(x[np.array([np.flatnonzero(ids == u)[0] for u in full])])
+        union = []
+        for b in range(4):
+            mask = (ids % 4) == b
+            if mask.any():
+                union += bf.farthest_first(ids[mask], x[mask], 8)[0]
+        index = np.array([np.flatnonzero(ids == u)[0] for u in union])
+        two = bf.greedy(ids[index], x[index], 8)
+        two_avg = bf.average_distance(x[np.array([np.flatnonzero(ids == u)[0] for u in two])])
+        assert _close(got[ds]["full_avg"], full_avg) and _close(got[ds]["coreset_avg"], two_avg)
+        assert _close(got[ds]["ratio"], two_avg / full_avg)
