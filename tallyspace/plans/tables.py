@@ -80,7 +80,8 @@ class _VersionLog:
         """batch key (as text) -> version, for every logged batch."""
         if not path_exists(self.spark, self.log_path):
             return {}
-        rows = self.spark.read.parquet(self.log_path).collect()
+        # Entries live in plain folders, so no partition values are inferred from paths.
+        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(self.log_path).collect()
         return {r["batch"]: r["version"] for r in rows}
 
     def version_path(self, version: int, part: str = "data") -> str:
@@ -88,7 +89,7 @@ class _VersionLog:
 
     def record(self, batch: str, version: int) -> None:
         entry = self.spark.createDataFrame([(batch, version)], "batch string, version int")
-        entry.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch={batch}"))
+        entry.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch-{batch}"))
 
     def latest(self) -> int:
         applied = self.applied()

@@ -24,6 +24,17 @@ def test_loads_are_idempotent(spark, odd, scratch):
     assert differences(rerun, first) is None
 
 
+def test_merge_log_skips_applied_days(spark, odd, scratch):
+    lines = jobs.label_lines(spark, odd)
+    root = os.path.join(scratch, "u")
+    tables.upsert_record_labels(lines, root)
+    log = tables._VersionLog(spark, root)
+    first = log.applied()
+    assert first and all(isinstance(day, str) for day in first)
+    tables.upsert_record_labels(lines, root)
+    assert log.applied() == first
+
+
 def test_word_count_merge_resumes(spark, odd, scratch):
     files = jobs.text_files(spark, odd)
     days = sorted(r[0] for r in files.select(F.to_date("arrived_at")).distinct().collect())
