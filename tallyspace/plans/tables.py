@@ -59,7 +59,9 @@ def load_point_vectors_table(point_lines: DataFrame, table_path: str, quarantine
     points = read_points(point_lines, "source_file", "line_no")
     points.write.mode("overwrite").partitionBy("dataset").parquet(table_path)
     quarantine_bad_points(point_lines).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path).select("id", "dataset", "v", "source_file", "line_no")
+    # An explicit schema keeps dataset names as text whatever they look like.
+    schema = "id bigint, v array<double>, source_file string, line_no int, dataset string"
+    return spark.read.schema(schema).parquet(table_path).select("id", "dataset", "v", "source_file", "line_no")
 
 
 def _arrival_days(df: DataFrame) -> list:
