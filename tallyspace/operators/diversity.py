@@ -62,14 +62,22 @@ def greedy_diverse_subset(
         lambda key, x, ids: (len(ids), np.sort(ids)[: k + 1].tolist()),
         [T.StructField("n", T.LongType()), T.StructField("low", T.ArrayType(T.LongType()))],
     )
-    counts = {key: r["n"] for key, r in tiles.by_group(partial.groupBy(*group_cols).agg(F.sum("n").alias("n")).collect(), group_cols).items()}
-    by_id = Window.partitionBy(*group_cols).orderBy("id")
-    low_rows = (
-        partial.select(*group_cols, F.explode("low").alias("id"))
-        .select(*group_cols, "id", F.row_number().over(by_id).alias("_r"))
-        .where(F.col("_r") <= k + 1)
-        .collect()
-    )
+    # The partial rows are one per partition and group; keep them for the two reads below.
+    partial = partial.persist()
+    try:
+        counts = {
+            key: r["n"]
+            for key, r in tiles.by_group(partial.groupBy(*group_cols).agg(F.sum("n").alias("n")).collect(), group_cols).items()
+        }
+        by_id = Window.partitionBy(*group_cols).orderBy("id")
+        low_rows = (
+            partial.select(*group_cols, F.explode("low").alias("id"))
+            .select(*group_cols, "id", F.row_number().over(by_id).alias("_r"))
+            .where(F.col("_r") <= k + 1)
+            .collect()
+        )
+    finally:
+        partial.unpersist()
     lowest: dict[tuple, list] = {}
     for r in sorted(low_rows, key=lambda r: r["id"]):
         lowest.setdefault(tuple(r[c] for c in group_cols), []).append(int(r["id"]))
