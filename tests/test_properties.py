@@ -106,3 +106,9 @@ def test_results_do_not_depend_on_layout(spark):
 def test_counting_plans_stay_in_the_jvm(spark, sf001, build):
     plan = build(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "CartesianProduct" not in plan
+
+
+def test_top_k_per_set_is_limited_before_the_shuffle(spark, sf001):
+    pts = jobs.valid_point_vectors(spark, sf001)
+    plan = diameter.sample_points(pts, 8)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
