@@ -121,3 +121,8 @@ def test_word_count_plan_stays_in_the_jvm(spark, sf001):
     plan = words.word_count(jobs.text_files(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<file_id:bigint,body:string>" in plan
+
+
+def test_report_rejects_missing_input(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        jobs.word_statistics_report(spark, scratch + "/no-such-folder")
