@@ -43,6 +43,20 @@ FROM (SELECT dataset, nv, count(*) AS m FROM prof WHERE defect IS NULL GROUP BY
 )
 
 
+def _row_count_sql() -> str:
+    from tallyspace.operators.centers import DUCKDB_VALID_POINTS_CTE
+    from tallyspace.operators.classes import DUCKDB_RECORDS_CTE
+    from tallyspace.operators.words import DUCKDB_WORDS_CTE
+
+    return f"""SELECT 'documents' AS kind, ({DUCKDB_WORDS_CTE} SELECT count(*) FROM lines) AS n
+UNION ALL SELECT 'records', ({DUCKDB_RECORDS_CTE} SELECT count(*) FROM records)
+UNION ALL SELECT 'points', ({DUCKDB_VALID_POINTS_CTE} one AS (SELECT 1) SELECT count(*) FROM pts)"""
+
+
+# Document lines, valid records and valid typed points, in DuckDB, as reference SQL for tests.
+ROW_COUNT_SQL = _row_count_sql()
+
+
 def distinct_point_count(points: DataFrame) -> DataFrame:
     """Per dataset: n_points, n_distinct, max_multiplicity of valid points (dataset, id, v).
 

@@ -114,6 +114,7 @@ def test_few_candidates_still_exact(spark, sf001):
         ("average_pairwise_distance", diameter.AVERAGE_PAIRWISE_DISTANCE_SQL),
         ("point_set_profile", profile.POINT_SET_PROFILE_SQL),
         ("distinct_point_count", profile.DISTINCT_POINT_COUNT_SQL),
+        ("row_count", profile.ROW_COUNT_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
