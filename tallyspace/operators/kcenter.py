@@ -30,6 +30,34 @@ from tallyspace.operators.tiles import arrow_matrix, by_group, per_partition, sq
 DEFAULT_CANDIDATES = 1024
 
 
+def _k_center_sql(k: int) -> str:
+    from tallyspace.operators.centers import DUCKDB_SQDIST, DUCKDB_VALID_POINTS_CTE
+
+    d = DUCKDB_SQDIST.format(a="x.v", b="c.v")
+    return (
+        DUCKDB_VALID_POINTS_CTE.replace("WITH lens", "WITH RECURSIVE lens", 1)
+        + f"""ff(dataset, step, ids) AS (
+  SELECT dataset, 1, [min(id)] FROM pts GROUP BY dataset
+  UNION ALL
+  SELECT dataset, step + 1, list_append(ids, arg_min(id, (-d, id)))
+  FROM (SELECT f.dataset, f.step, f.ids, x.id, min({d}) AS d
+        FROM ff f JOIN pts x ON x.dataset = f.dataset AND NOT list_contains(f.ids, x.id)
+                  JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id)
+        WHERE f.step < {k} GROUP BY ALL)
+  GROUP BY dataset, step, ids),
+final AS (SELECT dataset, ids FROM ff f WHERE step = (SELECT max(step) FROM ff g WHERE g.dataset = f.dataset)),
+near AS (SELECT f.dataset, x.id, min({d}) AS d FROM final f JOIN pts x ON x.dataset = f.dataset
+         JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id) GROUP BY ALL),
+rad AS (SELECT dataset, sqrt(max(d)) AS radius FROM near GROUP BY dataset),
+picks AS (SELECT dataset, UNNEST(ids) AS point_id, UNNEST(range(1, len(ids) + 1)) AS rank FROM final)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, point_id, radius FROM picks JOIN rad USING (dataset)"""
+    )
+
+
+# Farthest-first centers with k = 8 as a recursive query, in DuckDB, as reference SQL for tests.
+K_CENTER_SQL = _k_center_sql(8)
+
+
 @dataclass
 class _Traversal:
     n: int

@@ -115,6 +115,7 @@ def test_few_candidates_still_exact(spark, sf001):
         ("point_set_profile", profile.POINT_SET_PROFILE_SQL),
         ("distinct_point_count", profile.DISTINCT_POINT_COUNT_SQL),
         ("row_count", profile.ROW_COUNT_SQL),
+        ("k_center", kcenter.K_CENTER_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
