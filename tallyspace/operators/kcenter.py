@@ -30,34 +30,84 @@ from tallyspace.operators.tiles import arrow_matrix, by_group, per_partition, sq
 DEFAULT_CANDIDATES = 1024
 
 
-def _k_center_sql(k: int) -> str:
+def _farthest_first_cte(k: int, parts: int | None = None) -> str:
+    """DuckDB CTEs pts (dataset, grp, id, v), ff (dataset, grp, step, ids) and final (last step)."""
     from tallyspace.operators.centers import DUCKDB_SQDIST, DUCKDB_VALID_POINTS_CTE
 
     d = DUCKDB_SQDIST.format(a="x.v", b="c.v")
+    grp = f"CAST(((id % {parts}) + {parts}) % {parts} AS INTEGER)" if parts else "0"
     return (
-        DUCKDB_VALID_POINTS_CTE.replace("WITH lens", "WITH RECURSIVE lens", 1)
-        + f"""ff(dataset, step, ids) AS (
-  SELECT dataset, 1, [min(id)] FROM pts GROUP BY dataset
+        DUCKDB_VALID_POINTS_CTE.replace("WITH lens", "WITH RECURSIVE lens", 1).replace("pts AS (", "vp AS (", 1)
+        + f"""pts AS (SELECT dataset, {grp} AS grp, id, v FROM vp),
+ff(dataset, grp, step, ids) AS (
+  SELECT dataset, grp, 1, [min(id)] FROM pts GROUP BY dataset, grp
   UNION ALL
-  SELECT dataset, step + 1, list_append(ids, arg_min(id, (-d, id)))
-  FROM (SELECT f.dataset, f.step, f.ids, x.id, min({d}) AS d
-        FROM ff f JOIN pts x ON x.dataset = f.dataset AND NOT list_contains(f.ids, x.id)
-                  JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id)
+  SELECT dataset, grp, step + 1, list_append(ids, arg_min(id, (-d, id)))
+  FROM (SELECT f.dataset, f.grp, f.step, f.ids, x.id, min({d}) AS d
+        FROM ff f JOIN pts x ON x.dataset = f.dataset AND x.grp = f.grp AND NOT list_contains(f.ids, x.id)
+                  JOIN pts c ON c.dataset = f.dataset AND c.grp = f.grp AND list_contains(f.ids, c.id)
         WHERE f.step < {k} GROUP BY ALL)
-  GROUP BY dataset, step, ids),
-final AS (SELECT dataset, ids FROM ff f WHERE step = (SELECT max(step) FROM ff g WHERE g.dataset = f.dataset)),
-near AS (SELECT f.dataset, x.id, min({d}) AS d FROM final f JOIN pts x ON x.dataset = f.dataset
+  GROUP BY dataset, grp, step, ids),
+final AS (SELECT dataset, grp, ids FROM ff f
+          WHERE step = (SELECT max(step) FROM ff g WHERE g.dataset = f.dataset AND g.grp = f.grp)),
+"""
+    )
+
+
+def _k_center_sql(k: int) -> str:
+    from tallyspace.operators.centers import DUCKDB_SQDIST
+
+    d = DUCKDB_SQDIST.format(a="x.v", b="c.v")
+    return _farthest_first_cte(k) + f"""near AS (SELECT f.dataset, x.id, min({d}) AS d FROM final f JOIN pts x ON x.dataset = f.dataset
          JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id) GROUP BY ALL),
 rad AS (SELECT dataset, sqrt(max(d)) AS radius FROM near GROUP BY dataset),
 picks AS (SELECT dataset, UNNEST(ids) AS point_id, UNNEST(range(1, len(ids) + 1)) AS rank FROM final)
 SELECT dataset, CAST(rank AS INTEGER) AS rank, point_id, radius FROM picks JOIN rad USING (dataset)"""
-    )
 
 
 # Farthest-first centers with k = 8 as a recursive query, in DuckDB, as reference SQL for tests.
 K_CENTER_SQL = _k_center_sql(8)
 
 
+def _family_sql() -> dict:
+    from tallyspace.operators.centers import DUCKDB_SQDIST
+
+    d = DUCKDB_SQDIST.format(a="x.v", b="c.v")
+    members = f"""members AS (
+  SELECT x.dataset, x.id,
+         CASE WHEN list_contains(f.ids, x.id) THEN x.id ELSE arg_min(c.id, ({d}, list_position(f.ids, c.id))) END AS center_id,
+         CASE WHEN list_contains(f.ids, x.id) THEN 0.0 ELSE sqrt(min({d})) END AS distance
+  FROM final f JOIN pts x ON x.dataset = f.dataset JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id)
+  GROUP BY x.dataset, x.id, f.ids)
+"""
+    return {
+        "coreset": _farthest_first_cte(8, 4)
+        + """picks AS (SELECT dataset, grp, UNNEST(ids) AS point_id, UNNEST(range(1, len(ids) + 1)) AS rank FROM final)
+SELECT dataset, grp AS bucket, CAST(rank AS INTEGER) AS rank, point_id FROM picks""",
+        "k_center_clustering": _farthest_first_cte(8) + members
+        + "SELECT id AS point_id, dataset, center_id, distance FROM members",
+        "cluster_sizes": _farthest_first_cte(8) + members
+        + """SELECT m.dataset, CAST(list_position(f.ids, m.center_id) AS INTEGER) AS rank, m.center_id,
+       count(*) AS n_members, max(m.distance) AS max_distance, avg(m.distance) AS mean_distance
+FROM members m JOIN final f USING (dataset) GROUP BY m.dataset, m.center_id, f.ids""",
+        "k_center_radius_curve": _farthest_first_cte(16)
+        + f"""near AS (SELECT f.dataset, f.step, x.id, min({d}) AS d FROM ff f JOIN pts x ON x.dataset = f.dataset
+         JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id) GROUP BY ALL)
+SELECT f.dataset, CAST(f.step AS INTEGER) AS k, f.ids[f.step] AS center_id,
+       (SELECT sqrt(max(d)) FROM near n WHERE n.dataset = f.dataset AND n.step = f.step) AS radius
+FROM ff f""",
+        "approx_diameter_k_center": _farthest_first_cte(8)
+        + f"""pairs AS (SELECT f.dataset, {d} AS d FROM final f JOIN pts x ON x.dataset = f.dataset AND list_contains(f.ids, x.id)
+          JOIN pts c ON c.dataset = f.dataset AND list_contains(f.ids, c.id) AND x.id < c.id)
+SELECT f.dataset, coalesce((SELECT sqrt(max(d)) FROM pairs p WHERE p.dataset = f.dataset), 0.0) AS approx_diameter
+FROM final f""",
+    }
+
+
+# The rest of the farthest-first family, in DuckDB, as reference SQL for tests.
+FARTHEST_FIRST_FAMILY_SQL = _family_sql()
+
+
 @dataclass
 class _Traversal:
     n: int

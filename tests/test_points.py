@@ -116,6 +116,7 @@ def test_few_candidates_still_exact(spark, sf001):
         ("distinct_point_count", profile.DISTINCT_POINT_COUNT_SQL),
         ("row_count", profile.ROW_COUNT_SQL),
         ("k_center", kcenter.K_CENTER_SQL),
+        *sorted(kcenter.FARTHEST_FIRST_FAMILY_SQL.items()),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
