@@ -30,6 +30,37 @@ from tallyspace.operators import local
 from tallyspace.operators.kcenter import parts_by_id, picks_by_group, farthest_first, farthest_first_states
 
 
+def _greedy_sql(k: int, two_round: bool) -> str:
+    """Greedy farthest pairs (even k) over all valid points or over the coreset of 4 parts, in DuckDB."""
+    from tallyspace.operators.centers import DUCKDB_SQDIST, DUCKDB_VALID_POINTS_CTE
+    from tallyspace.operators.kcenter import _farthest_first_cte
+
+    d = DUCKDB_SQDIST.format(a="a.v", b="b.v")
+    if two_round:
+        head = _farthest_first_cte(k, 4) + """cand AS (SELECT DISTINCT p.dataset, p.id, p.v FROM final f
+          JOIN pts p ON p.dataset = f.dataset AND p.grp = f.grp AND list_contains(f.ids, p.id)),
+"""
+    else:
+        head = DUCKDB_VALID_POINTS_CTE.replace("WITH lens", "WITH RECURSIVE lens", 1) + "cand AS (SELECT dataset, id, v FROM pts),\n"
+    return head + f"""pairs AS (SELECT a.dataset, a.id AS i, b.id AS j, {d} AS d FROM cand a JOIN cand b ON a.dataset = b.dataset AND a.id < b.id),
+sizes AS (SELECT dataset, count(*) AS n FROM cand GROUP BY dataset),
+m(dataset, step, ids) AS (
+  SELECT dataset, 0, []::BIGINT[] FROM sizes WHERE n > {k}
+  UNION ALL
+  SELECT m.dataset, step + 1, list_concat(ids, arg_min([i, j], (-d, i, j)))
+  FROM m JOIN pairs p ON p.dataset = m.dataset AND NOT list_contains(ids, i) AND NOT list_contains(ids, j)
+  WHERE step < {k // 2} GROUP BY m.dataset, step, ids),
+chosen AS (SELECT dataset, ids FROM m WHERE step = {k // 2}
+           UNION ALL SELECT c.dataset, list_sort(list(c.id)) FROM cand c JOIN sizes s USING (dataset) WHERE s.n <= {k} GROUP BY c.dataset),
+picks AS (SELECT dataset, UNNEST(ids) AS point_id, UNNEST(range(1, len(ids) + 1)) AS rank FROM chosen)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, point_id FROM picks"""
+
+
+# Greedy farthest pairs on all points and on the coreset, in DuckDB, as reference SQL for tests.
+GREEDY_DIVERSE_SUBSET_SQL = _greedy_sql(8, two_round=False)
+DIVERSITY_MAXIMIZATION_SQL = _greedy_sql(8, two_round=True)
+
+
 def _rows_by_group(rows, group_cols):
     out: dict[tuple, list] = {}
     for r in rows:

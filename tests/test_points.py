@@ -117,6 +117,8 @@ def test_few_candidates_still_exact(spark, sf001):
         ("row_count", profile.ROW_COUNT_SQL),
         ("k_center", kcenter.K_CENTER_SQL),
         *sorted(kcenter.FARTHEST_FIRST_FAMILY_SQL.items()),
+        ("greedy_diverse_subset", diversity.GREEDY_DIVERSE_SUBSET_SQL),
+        ("diversity_maximization", diversity.DIVERSITY_MAXIMIZATION_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
