@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.llm import mixing, packing, quality, shards, token_files
+from tallyspace.llm import mixing, packing, quality, repeats, shards, simhash, token_files
 from tallyspace.llm.token_ids import read_tokenizer
 from tallyspace.session import materialize, new_work_dir
 
@@ -76,3 +76,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats, model = document_statistics(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
     scored = stats.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("statistics"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints of three-word shingles differ in at most 2 bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 50 and more words that all documents share with an earlier one, and say what is left."""
+    found = repeats.find_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.col("kept_digest").alias("kept_sha256"))
