@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.llm import mixing, packing, quality, repeats, shards, simhash, token_files
+from tallyspace.llm import mixing, packing, quality, repeats, search, shards, simhash, token_counts, token_files
 from tallyspace.llm.token_ids import read_tokenizer
 from tallyspace.session import materialize, new_work_dir
 
@@ -27,6 +27,9 @@ MIXTURE_WEIGHTS = {
     ("picked", "en"): 5, ("picked", "de"): 2, ("picked", "fr"): 2, ("picked", "es"): 2,
 }
 
+#: Words in the mixture for each word in the documents; 20% more leaves room for repeated epochs.
+MIXTURE_BUDGET = 1.2
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
@@ -60,7 +63,7 @@ def mixture_levels() -> dict[str, Column]:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents to the target weights: which documents are taken, and in which epochs."""
     docs = read_table(spark, tables_dir, "documents")
-    mixed = mixing.mix(docs, mixture_levels(), MIXTURE_WEIGHTS, budget_ratio=1.2)
+    mixed = mixing.mix(docs, mixture_levels(), MIXTURE_WEIGHTS, MIXTURE_BUDGET)
     return mixed.select("doc_id", "epoch", *(c.alias(n) for n, c in mixture_levels().items()), mixing.word_count(F.col("text")).alias("n_words"))
 
 
@@ -87,3 +90,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages of 50 and more words that all documents share with an earlier one, and say what is left."""
     found = repeats.find_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.col("kept_digest").alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding the 5 others with the largest inner product, in steps of 1/256 per component."""
+    vectors = search.whole_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    vectors = materialize(vectors, "vectors")
+    return search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pieces of all documents by greedy longest match."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), token_counts.read_pieces("piece_bpe_32k.model"))
