@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
 import zlib
 from array import array
@@ -25,7 +26,7 @@ CHUNKS = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 SPACE_RUN = r"[\s\v\p{Z}\x{85}][\s\v]|\x00"
 #: Texts in which cutting before every run of ASCII white space could cut one, too.
 MIXED_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
-PUNCTUATION = b".,;:!?"
+PUNCTUATION = string.punctuation.encode("ascii")
 LONGEST_KEPT_WORD = 64
 BYTES_AT_ONCE = 8_000_000
 
@@ -120,7 +121,7 @@ class TextEncoder:
         else:  # cut before every space and line feed
             chunks = pc.split_pattern(pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n"), "\0")
         words = chunks.flatten().dictionary_encode()
-        ids = list(map(self.words.__getitem__, words.dictionary.cast(pa.binary()).to_pylist()))
+        ids = list(map(self.words.__getitem__, words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
         by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
         taken = by_word.take(words.indices)
