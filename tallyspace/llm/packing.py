@@ -125,7 +125,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, slack: int = 8) -> DataFrame:
     the rest is packed again until one partition holds it or a round saves less than one
     bin in a thousand.  An empty table gives no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")  # else each use would tokenize anew
     bins = pieces.select(F.col("length").cast("long").alias("fill"), F.array(F.struct("*")).alias("members"))
     done = []
     left = pieces.count()
