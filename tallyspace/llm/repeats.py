@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +25,25 @@ from tallyspace.functions.shipping import ship_by_value
 from tallyspace.session import materialize
 
 BASE = 0x9E3779B97F4A7C15
-KEPT_WORDS = 1_000_000
+BYTES_AT_ONCE = 8_000_000
 WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, kept for the words of the task so far."""
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """64-bit hashes of the words of each text; a word that occurs often is hashed once for many texts."""
+    import xxhash
 
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    size = max(1, len(texts) * BYTES_AT_ONCE // max(1, texts.nbytes))
+    for part in (texts.slice(at, size) for at in range(0, len(texts), size)):
+        trimmed = pc.ascii_trim_whitespace(part.fill_null(""))
+        words = pc.ascii_split_whitespace(trimmed)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        ends = np.r_[0, np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)]
+        empty = pc.equal(trimmed, "").to_numpy(zero_copy_only=False)
+        for start, end, nothing in zip(ends.tolist(), ends[1:].tolist(), empty.tolist()):
+            yield hashes[start : start if nothing else end]
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -59,8 +62,12 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def chosen_halves(words: np.ndarray, min_words: int) -> np.ndarray:
     """For every window of ``min_words`` words, the smallest hash among the half windows inside it."""
     half = (min_words + 1) // 2
-    hashes = window_hashes(words, half)
-    return np.lib.stride_tricks.sliding_window_view(hashes, min_words - half + 1).min(axis=1)
+    least, covered, wanted = window_hashes(words, half), 1, min_words - half + 1
+    while covered < wanted:  # minima over runs that grow to twice their length or to what is wanted
+        step = min(covered, wanted - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -72,14 +79,12 @@ def summarize(docs: DataFrame, min_words: int) -> DataFrame:
     """n_words, digest of the word sequence, and the distinct chosen half windows of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             counts, digests, halves = [], [], []
-            for text in batch["text"]:
-                words = (text.as_py() or "").encode("utf-8").split()
+            for text, words in zip(batch["text"], word_hashes(batch["text"])):
                 counts.append(len(words))
-                digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
-                halves.append(np.unique(chosen_halves(known.of(words), min_words)).view(np.int64) if len(words) >= min_words else [])
+                digests.append(hashlib.sha256(b" ".join((text.as_py() or "").encode("utf-8").split())).hexdigest())
+                halves.append(np.unique(chosen_halves(words, min_words)).view(np.int64) if len(words) >= min_words else [])
             arrays = batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(digests), pa.array(halves, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*arrays], names=["doc_id", "text_key", "n_words", "digest", "halves"])
 
@@ -90,10 +95,8 @@ def windows(docs: DataFrame, min_words: int) -> DataFrame:
     """hash, row and first word of each full window whose chosen half is in the row's ``halves``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            for doc_id, key, text, halves in zip(*(batch[c] for c in ("doc_id", "text_key", "text", "halves"))):
-                words = known.of(text.as_py().encode("utf-8").split())
+            for doc_id, key, halves, words in zip(*(batch[c] for c in ("doc_id", "text_key", "halves")), word_hashes(batch["text"])):
                 wanted = np.isin(chosen_halves(words, min_words), np.array(halves.as_py(), np.int64).view(np.uint64))
                 at = np.flatnonzero(wanted)
                 ids = (np.full(len(at), i.as_py(), np.int64) for i in (doc_id, key))
