@@ -47,6 +47,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def starts_with_space(chunk: bytes) -> bool:
+    return chunk.decode("utf-8", "ignore")[:1].isspace()
+
+
 class WordIds(dict):
     """Ids (little-endian unsigned 32-bit, as bytes) by word; a word that is asked for first is encoded then."""
 
@@ -61,7 +65,7 @@ class WordIds(dict):
         stem = chunk.rstrip(PUNCTUATION)
         if len(stem) < len(chunk) and stem[-1:].isalpha():
             ids = self[stem] + self[chunk[len(stem) :]]
-        elif len(chunk) > 1 and chunk[0] == 10 and not chunk[1:2].isspace():  # a line feed and a word
+        elif len(chunk) > 1 and chunk[0] == 10 and not starts_with_space(chunk[1:5]):  # a line feed and a word
             ids = self[b"\n"] + self[chunk[1:]]
         else:
             ids = self.encode(chunk)
