@@ -2,14 +2,14 @@
 
 Selection is sequential, but each round is one distributed scan.  The scan
 scores every point by its squared distance to the nearest chosen center and
-keeps the ``candidates`` best per group (a partial top-k inside every task, so
-only a few rows per task are shuffled).  The driver then picks from those
+keeps the ``candidates`` best per group (of every Arrow batch first, then of every
+task, so only a few rows per task are shuffled).  The driver then picks from those
 candidates for as long as it provably can: distances only shrink as centers are
 added, so the best candidate, re-scored against the new centers, is the true
 next pick while it still ranks at or above the last candidate's score from the
 scan.  Otherwise the next round rescans.  Each round adds at least one center
-and usually several, and the driver holds at most ``candidates + k`` points per
-group.  Centers are passed to each scan as data, so plans do not grow.
+and usually several.  The driver gets at most ``candidates`` points per group and
+``MOST_CANDIDATES`` in all, however many groups there are.  Centers are passed to each scan as data, so plans do not grow.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from tallyspace.operators.centers import nearest_center, pack_centers
 from tallyspace.functions.shipping import ship_by_value
 from tallyspace.operators.tiles import arrow_matrix, by_group, per_partition, sq_distances_to
 
-DEFAULT_CANDIDATES = 1024
+DEFAULT_CANDIDATES = 256
+MOST_CANDIDATES = 100_000
 
 
 def _farthest_first_cte(k: int, parts: int | None = None) -> str:
@@ -161,8 +162,9 @@ def _advance(state: _Traversal, rows: list, limit: int) -> None:
         return
 
 
-def _scorer(group_cols: list, centers: dict):
-    """Arrow kernel: each non-center point with d2, its squared distance to the nearest center.
+def _scorer(group_cols: list, centers: dict, limit: int):
+    """Arrow kernel: the ``limit`` best non-center points per batch and group, with d2, the
+    squared distance to the nearest center.
 
     ``centers`` maps a group key to (center ids, center coordinates); it holds at
     most k points per group and travels with the task.  Distances are summed
@@ -192,6 +194,9 @@ def _scorer(group_cols: list, centers: dict):
                 d2 = sq_distances_to(x, center_vs[0])
                 for c in center_vs[1:]:
                     d2 = np.minimum(d2, sq_distances_to(x, c))
+                if len(d2) > limit:
+                    best = np.lexsort((sub.column("id").to_numpy(), -d2))[:limit]
+                    sub, d2 = sub.take(pa.array(best)), d2[best]
                 yield pa.RecordBatch.from_arrays(
                     [sub.column(i) for i in range(sub.num_columns)] + [pa.array(d2, pa.float64())],
                     names=list(sub.schema.names) + ["d2"],
@@ -259,57 +264,55 @@ def farthest_first_states(
         raise ValueError("candidates must be at least 1")
     spark = points.sparkSession
     group_cols = list(group_cols)
-    points = points.select(*group_cols, "id", "v").persist()
-    try:
-        def lowest(key, x, ids):
-            i = int(np.argmin(ids))
-            return len(ids), int(ids[i]), x[i].tolist()
-
-        partial = per_partition(
-            points,
-            group_cols,
-            lowest,
-            [
-                T.StructField("n", T.LongType()),
-                T.StructField("id", T.LongType()),
-                T.StructField("v", T.ArrayType(T.DoubleType())),
-            ],
-        )
-        # One small row per partition and group; only one row per group is collected.
-        seeds = partial.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.min_by("v", "id").alias("v"), F.min("id").alias("id"))
-        states: dict[tuple, _Traversal] = {}
-        for key, first in by_group(seeds.collect(), group_cols).items():
-            n = first["n"]
-            st = _Traversal(n=n, target=min(k, n))
-            st.ids.append(int(first["id"]))
-            st.vectors.append(np.asarray(first["v"], dtype=np.float64))
-            st.gaps.append(None)
-            states[key] = st
-        group_fields = _schema_of(points, group_cols)
-        score_schema = T.StructType(list(points.schema.fields) + [T.StructField("d2", T.DoubleType())])
-        while True:
-            active = [key for key, st in states.items() if st.radius is None]
-            if not active:
-                break
-            # At most k points per active group, shipped with each scoring task.
-            current = {
-                key: (np.array(states[key].ids, dtype=np.int64), np.stack(states[key].vectors)) for key in active
-            }
-            scored = points.mapInArrow(_scorer(group_cols, current), score_schema)
-            w = Window.partitionBy(*group_cols).orderBy(F.col("d2").desc(), F.col("id").asc())
-            top = scored.select("*", F.row_number().over(w).alias("_r")).where(F.col("_r") <= candidates)
-            found: dict[tuple, list] = {key: [] for key in active}
-            for r in top.collect():
-                found[tuple(r[c] for c in group_cols)].append(r.asDict())
-            progress = 0
-            for key in active:
-                before = (len(states[key].ids), states[key].radius)
-                _advance(states[key], found[key], candidates)
-                progress += before != (len(states[key].ids), states[key].radius)
-            if not progress:
-                raise RuntimeError("farthest-first made no progress; point ids must be unique within a group")
-    finally:
-        points.unpersist()
+    points = points.select(*group_cols, "id", "v")
+    def lowest(key, x, ids):
+        i = int(np.argmin(ids))
+        return len(ids), int(ids[i]), x[i].tolist()
+
+    partial = per_partition(
+        points,
+        group_cols,
+        lowest,
+        [
+            T.StructField("n", T.LongType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("v", T.ArrayType(T.DoubleType())),
+        ],
+    )
+    # One small row per partition and group; only one row per group is collected.
+    seeds = partial.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.min_by("v", "id").alias("v"), F.min("id").alias("id"))
+    states: dict[tuple, _Traversal] = {}
+    for key, first in by_group(seeds.collect(), group_cols).items():
+        n = first["n"]
+        st = _Traversal(n=n, target=min(k, n))
+        st.ids.append(int(first["id"]))
+        st.vectors.append(np.asarray(first["v"], dtype=np.float64))
+        st.gaps.append(None)
+        states[key] = st
+    group_fields = _schema_of(points, group_cols)
+    score_schema = T.StructType(list(points.schema.fields) + [T.StructField("d2", T.DoubleType())])
+    while True:
+        active = [key for key, st in states.items() if st.radius is None]
+        if not active:
+            break
+        # At most k points per active group, shipped with each scoring task.
+        current = {
+            key: (np.array(states[key].ids, dtype=np.int64), np.stack(states[key].vectors)) for key in active
+        }
+        limit = max(1, min(candidates, MOST_CANDIDATES // len(active)))
+        scored = points.mapInArrow(_scorer(group_cols, current, limit), score_schema)
+        w = Window.partitionBy(*group_cols).orderBy(F.col("d2").desc(), F.col("id").asc())
+        top = scored.select("*", F.row_number().over(w).alias("_r")).where(F.col("_r") <= limit)
+        found: dict[tuple, list] = {key: [] for key in active}
+        for r in top.collect():
+            found[tuple(r[c] for c in group_cols)].append(r.asDict())
+        progress = 0
+        for key in active:
+            before = (len(states[key].ids), states[key].radius)
+            _advance(states[key], found[key], limit)
+            progress += before != (len(states[key].ids), states[key].radius)
+        if not progress:
+            raise RuntimeError("farthest-first made no progress; point ids must be unique within a group")
     return states, group_fields
 
 

@@ -9,12 +9,12 @@ occurrence.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspace.functions.shipping import ship_by_value
 from tallyspace.functions.text import split_words
-from tallyspace.session import materialize
 from tallyspace.sources.text import document_lines, line_words, line_words_with_position
 
 # Lines and words of the distinct files, in DuckDB, as reference SQL for tests.
@@ -187,88 +187,28 @@ def approx_distinct_word_count(text_files: DataFrame, lg_config_k: int = 16) ->
 
     Each task keeps one sketch of 2**lg_config_k registers and only sketches are
     shuffled.  With the default the relative standard error is about 0.4%, and
-    small vocabularies are counted exactly.
+    small vocabularies are counted exactly.  Sketches take hashes of the words, since
+    they would pass over the empty word.
     """
-    sketch = _words(text_files).agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+    sketch = _words(text_files).agg(F.hll_sketch_agg(F.xxhash64("word"), lg_config_k).alias("s"))
     return sketch.select(F.hll_sketch_estimate("s").cast("bigint").alias("n_words_estimate"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches of words.
-
-    Keeps at most ``capacity`` counters.  Whenever a merged batch leaves more, every
-    counter is lowered by the (capacity+1)-th largest count and counters at zero
-    are dropped, so each kept count is low by at most n / (capacity + 1), n being
-    the words seen by the partition.  The last row carries n itself.
-    """
-
-    def summarize(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        words = pa.array([], pa.string())
-        counts = np.zeros(0, dtype=np.int64)
-        seen = 0
-        for batch in batches:
-            column = batch.column(0)
-            seen += len(column)
-            if len(column) == 0:
-                continue
-            vc = pc.value_counts(column)
-            merged = pa.table(
-                {
-                    "word": pa.concat_arrays([words, vc.field("values").cast(pa.string())]),
-                    "cnt": pa.concat_arrays([pa.array(counts), vc.field("counts").cast(pa.int64())]),
-                }
-            )
-            grouped = merged.group_by("word").aggregate([("cnt", "sum")])
-            words = grouped.column("word").combine_chunks()
-            counts = grouped.column("cnt_sum").to_numpy().astype(np.int64)
-            if len(counts) > capacity:
-                cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-                counts = counts - cut
-                keep = counts > 0
-                words = words.filter(pa.array(keep))
-                counts = counts[keep]
-        n = len(counts)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([words, pa.array([None], pa.string())]),
-                pa.array(np.append(counts, seen), pa.int64()),
-                pa.array([False] * n + [True]),
-            ],
-            names=["word", "cnt", "is_total"],
-        )
-
-    return summarize
-
-
 def approx_heavy_hitter_words(text_files: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Words with at least a phi share of all tokens, with estimated counts: word, cnt_estimate.
 
-    Each task summarizes its words in a Misra-Gries summary of ceil(1/eps)
-    counters (Arrow compute inside the task); only the summaries are shuffled and
-    summed, so every estimate is at most eps*N below the true count.  Every word
-    with count >= phi*N is reported and none below (phi - eps)*N.  The small
-    merged summary is written once so the total N and the candidates come from
-    one pass over the text.
+    One frequent-items sketch per task, merged by Spark, gives counts that are at most eps*N
+    too high, N being all tokens.  The sketch's error is 3.5 / (its size) and the size
+    is at least the number of tracked items.  So every word with count >= phi*N is reported and
+    none below (phi - eps)*N.
     """
-    import math
-
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
-    capacity = int(math.ceil(1.0 / eps))
-    words = _words(text_files).select("word")
-    summaries = words.mapInArrow(_misra_gries(capacity), "word string, cnt bigint, is_total boolean")
-    merged = materialize(
-        summaries.groupBy("is_total", "word").agg(F.sum("cnt").cast("bigint").alias("cnt")), "heavy-hitters"
-    )
-    total = merged.where(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
-    threshold = (phi - eps) * total
-    return merged.where(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold))).select(
-        "word", F.col("cnt").alias("cnt_estimate")
+    most = math.ceil(1 / (phi - eps))
+    tracked = max(most, math.ceil(3.5 / eps))
+    found = _words(text_files).agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return (
+        found.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= phi * F.col("n"))
+        .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("cnt_estimate"))
     )
-
-
-ship_by_value(__name__)

@@ -109,7 +109,8 @@ def read_labeled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_sources.quarantine_bad_records(label_lines(spark, tables_dir))
+    """Write rejected lines to a quarantine table of this run, and return it as stored."""
+    return materialize(record_sources.quarantine_bad_records(label_lines(spark, tables_dir)), "quarantined-records")
 
 
 def bucket_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +165,8 @@ def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_sources.quarantine_bad_points(point_lines(spark, tables_dir))
+    """Write rejected lines to a quarantine table of this run, and return it as stored."""
+    return materialize(point_sources.quarantine_bad_points(point_lines(spark, tables_dir)), "quarantined-points")
 
 
 # Point geometry ------------------------------------------------------------------
@@ -295,7 +297,9 @@ def word_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.class_frequency_report(label_lines(spark, tables_dir), k=4).counts
+    """Store the whole report under a folder of this run, and return its counts."""
+    report = reports.class_frequency_report(label_lines(spark, tables_dir), k=4)
+    return reports.store_class_frequency_report(report, new_work_dir(spark, "class-frequencies"))
 
 
 def diameter_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,12 +56,14 @@ def _check_k(k, name: str = "k") -> None:
 def word_statistics_report(text_files: DataFrame, k: int = 4) -> DataFrame:
     """One row: n_documents, n_tokens, n_distinct_words, avg_length, avg_length_exact.
 
-    Lines are spread over k parts; the figures do not depend on k.  Word counts
-    are combined per task before the shuffle on the word.
+    Words are counted within each of k parts of the lines, then merged.  A part is only a
+    key, so the number of tasks and the figures do not depend on k.
     """
     _check_k(k)
-    lines = document_lines(text_files, num_partitions=k)
-    per_word = line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    lines = document_lines(text_files)
+    part = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(k)).cast("int")
+    per_part = line_words(lines.withColumn("part", part), "part").groupBy("part", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    per_word = per_part.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     n_docs = lines.agg(F.count(F.lit(1))).scalar()
     n = F.count(F.lit(1))
     total = F.sum(F.length("word").cast("bigint"))
@@ -107,6 +109,13 @@ def class_frequency_report(label_lines: DataFrame, k: int = 4) -> ClassFrequency
     )
 
 
+def store_class_frequency_report(report: ClassFrequencyReport, folder: str) -> DataFrame:
+    """Write the report's tables ``counts``, ``max_partition_size`` and ``invalid_lines``; returns the first as stored."""
+    for name in ("counts", "max_partition_size", "invalid_lines"):
+        getattr(report, name).write.parquet(f"{folder}/{name}")
+    return report.counts.sparkSession.read.parquet(f"{folder}/counts")
+
+
 def _parsed_points(point_lines: DataFrame) -> DataFrame:
     """Valid points of coordinate lines (dataset, id, v), parsed once and written.
 

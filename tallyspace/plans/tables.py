@@ -3,7 +3,9 @@
 Loads overwrite their target with a result computed from the input alone, so a
 re-run after a failure leaves the same table.  Batched merges keep numbered
 versions of the table and a log of applied batches under one folder: a merge
-writes version n+1 from version n and the batch, then logs the batch.  A run
+writes version n+1 from version n and the batch, then logs the batch.  What is still
+to be merged follows from the rows themselves, never from the list of days, so rows that
+arrive late for a day that was merged before are merged, too.  A run
 resumes from the last logged version; a batch re-applied after a crash between
 the two writes produces the same version again, so nothing is lost or counted
 twice.  The input is read once per run: a staging pass writes every pending
@@ -64,10 +66,10 @@ def load_point_vectors_table(point_lines: DataFrame, table_path: str, quarantine
     return spark.read.schema(schema).parquet(table_path).select("id", "dataset", "v", "source_file", "line_no")
 
 
-def _arrival_days(df: DataFrame) -> list:
-    """The calendar days (UTC) of arrived_at, in order: one small row per day."""
-    days = df.select(F.to_date(F.col("arrived_at")).alias("day")).distinct().orderBy("day").collect()
-    return [r["day"] for r in days]
+def _lines_per_day(label_lines: DataFrame) -> dict:
+    """Number of distinct lines by calendar day (UTC) of arrived_at, in order: one small row per day."""
+    days = label_lines.groupBy(F.to_date("arrived_at").alias("day")).agg(F.count_distinct("line_id").alias("n"))
+    return {r["day"]: r["n"] for r in days.orderBy("day").collect()}
 
 
 class _VersionLog:
@@ -79,23 +81,22 @@ class _VersionLog:
         self.log_path = os.path.join(root, "_applied")
 
     def applied(self) -> dict:
-        """batch key (as text) -> version, for every logged batch."""
+        """batch key (as text) -> (version, rows), for every logged batch."""
         if not path_exists(self.spark, self.log_path):
             return {}
         # Entries live in plain folders, so no partition values are inferred from paths.
         rows = self.spark.read.option("recursiveFileLookup", "true").parquet(self.log_path).collect()
-        return {r["batch"]: r["version"] for r in rows}
+        return {r["batch"]: (r["version"], r["n_rows"]) for r in rows}
 
     def version_path(self, version: int, part: str = "data") -> str:
         return os.path.join(self.root, f"v{version:06d}", part)
 
-    def record(self, batch: str, version: int) -> None:
-        entry = self.spark.createDataFrame([(batch, version)], "batch string, version int")
+    def record(self, batch: str, version: int, n_rows: int) -> None:
+        entry = self.spark.createDataFrame([(batch, version, n_rows)], "batch string, version int, n_rows bigint")
         entry.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch-{batch}"))
 
     def latest(self) -> int:
-        applied = self.applied()
-        return max(applied.values()) if applied else 0
+        return max((version for version, _ in self.applied().values()), default=0)
 
 
 def upsert_record_labels(label_lines: DataFrame, table_root: str) -> DataFrame:
@@ -105,14 +106,13 @@ def upsert_record_labels(label_lines: DataFrame, table_root: str) -> DataFrame:
     latest line of that day), partitioned by day; each merge then reads only its
     day.  A merge keeps, per id, the row with the latest (written_at, line_id), so
     a late line never replaces a newer one and re-delivered lines change nothing.
-    Days already in the log are skipped, so a rerun after a stop resumes at the
-    first unapplied day.  Returns the final table.
+    A day is merged again when it has gained lines since, and skipped otherwise, so a
+    rerun after a stop resumes where it was.  Returns the final table.
     """
     spark = label_lines.sparkSession
     log = _VersionLog(spark, table_root)
-    applied = log.applied()
-    version = max(applied.values()) if applied else 0
-    days = [d for d in _arrival_days(label_lines) if d.isoformat() not in applied]
+    merged, version = log.applied(), log.latest()
+    days = {d: n for d, n in _lines_per_day(label_lines).items() if merged.get(d.isoformat(), (0, 0))[1] != n}
     if days:
         staged_path = os.path.join(table_root, "_staged", uuid.uuid4().hex[:12])
         records = valid_records(label_lines, "written_at", "arrived_at").withColumn("day", F.to_date("arrived_at"))
@@ -122,14 +122,14 @@ def upsert_record_labels(label_lines: DataFrame, table_root: str) -> DataFrame:
             F.col("_b.written_at").alias("written_at"),
         ).write.partitionBy("day").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-    for day in days:
+    for day, n_lines in days.items():
         incoming = staged.where(F.col("day") == F.lit(day)).select("line_id", "id", "label", "written_at")
         if version:
             current = spark.read.parquet(log.version_path(version)).select("line_id", "id", "label", "written_at")
             incoming = current.unionByName(incoming)
         _latest_per_id(incoming).write.mode("overwrite").parquet(log.version_path(version + 1))
         version += 1
-        log.record(day.isoformat(), version)
+        log.record(day.isoformat(), version, n_lines)
     if not version:
         return spark.createDataFrame([], "id bigint, label string, line_id bigint, written_at timestamp")
     return spark.read.parquet(log.version_path(version)).select(*RECORDS_COLUMNS)
@@ -141,23 +141,21 @@ def incremental_word_count_merge(text_files: DataFrame, table_root: str) -> Data
     Each version stores the counts (word, cnt) and the ids of the files merged so
     far.  One pass stages, per arrival day, the word counts of the files first
     delivered that day and not merged before, partitioned by day; each merge then
-    adds one day's counts.  A file id already merged is skipped when it arrives
-    again, and days in the log are skipped on a rerun, so no file is lost or
-    counted twice.  Returns the final counts, equal to word_count over all
+    adds one day's counts.  Only its id decides whether a file is merged, so no file is
+    lost or counted twice, whatever day it arrives on and however often.  Returns the final counts, equal to word_count over all
     distinct files.
     """
     spark = text_files.sparkSession
     log = _VersionLog(spark, table_root)
-    applied = log.applied()
-    version = max(applied.values()) if applied else 0
-    days = [d for d in _arrival_days(text_files) if d.isoformat() not in applied]
+    version = log.latest()
+    files = text_files.withColumn("day", F.to_date("arrived_at"))
+    unmerged = files.groupBy("file_id").agg(F.min("day").alias("day"))
+    if version:
+        unmerged = unmerged.join(spark.read.parquet(log.version_path(version, "files")), "file_id", "left_anti")
+    days = {r["day"]: r["count"] for r in unmerged.groupBy("day").count().orderBy("day").collect()}
     if days:
         staged_path = os.path.join(table_root, "_staged", uuid.uuid4().hex[:12])
-        files = text_files.withColumn("day", F.to_date("arrived_at"))
-        first_day = files.groupBy("file_id").agg(F.min("day").alias("day"))
-        fresh = files.join(first_day, ["file_id", "day"])
-        if version:
-            fresh = fresh.join(spark.read.parquet(log.version_path(version, "files")), "file_id", "left_anti")
+        fresh = files.join(unmerged, ["file_id", "day"])
         counts = line_words(document_lines(fresh, "day"), "day").groupBy("day", "word").agg(
             F.count(F.lit(1)).alias("cnt")
         )
@@ -165,7 +163,7 @@ def incremental_word_count_merge(text_files: DataFrame, table_root: str) -> Data
         fresh.select("day", "file_id").distinct().write.partitionBy("day").parquet(os.path.join(staged_path, "files"))
         staged_counts = spark.read.parquet(os.path.join(staged_path, "counts"))
         staged_files = spark.read.parquet(os.path.join(staged_path, "files"))
-    for day in days:
+    for day, n_files in days.items():
         day_counts = staged_counts.where(F.col("day") == F.lit(day)).select("word", "cnt")
         day_files = staged_files.where(F.col("day") == F.lit(day)).select("file_id")
         if version:
@@ -178,7 +176,7 @@ def incremental_word_count_merge(text_files: DataFrame, table_root: str) -> Data
         )
         files_now.distinct().write.mode("overwrite").parquet(log.version_path(version + 1, "files"))
         version += 1
-        log.record(day.isoformat(), version)
+        log.record(day.isoformat(), version, n_files)
     if not version:
         return spark.createDataFrame([], "word string, cnt bigint")
     return spark.read.parquet(log.version_path(version, "counts"))

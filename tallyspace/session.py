@@ -15,10 +15,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tallyspace") -> SparkSession:
-    """A session with adaptive execution, UTC timestamps and Arrow transfer turned on."""
+    """A session with adaptive execution, UTC timestamps, Arrow transfer and stream state on disk."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

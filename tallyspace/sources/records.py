@@ -81,8 +81,14 @@ def valid_records(label_lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_labeled_records(label_lines: DataFrame) -> DataFrame:
-    """Valid records: line_id, id, label; one row per valid distinct line."""
-    return valid_records(label_lines)
+    """Valid records: line_id, id, label; one row per valid distinct line.
+
+    Each run also counts lines in the same pass, as the observed metrics ``n_valid`` and ``n_invalid``
+    under the name ``labeled_records``, which query listeners receive.
+    """
+    n_invalid = F.count_if(F.col("id").isNull()).alias("n_invalid")
+    parsed = parse_records(label_lines).observe("labeled_records", F.count("id").alias("n_valid"), n_invalid)
+    return parsed.where(F.col("id").isNotNull()).select("line_id", "id", "label")
 
 
 def quarantine_bad_records(label_lines: DataFrame) -> DataFrame:

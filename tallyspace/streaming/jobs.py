@@ -1,4 +1,9 @@
-"""Streaming word counts, class counts, hourly class counts and center assignment."""
+"""Streaming word counts, class counts, hourly class counts and center assignment.
+
+Copies are recognized however late they arrive, and no row is too old to count, so the state keeps one
+entry for each file or line seen.  A session for large streams therefore keeps state in RocksDB, as
+:func:`tallyspace.session.build_session` does.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +20,6 @@ from tallyspace.sources.points import POINT_VECTORS_SCHEMA
 from tallyspace.sources.records import LABEL_LINES_SCHEMA, parse_record_lines
 from tallyspace.sources.text import TEXT_FILES_SCHEMA, explode_lines
 
-# How long after a row's arrival a re-delivered copy may still show up.
-DEFAULT_REDELIVERY_DELAY = "7 days"
-
-
 def read_landing(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stream over the Parquet files landing in ``source_dir``, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -50,7 +51,6 @@ def start_word_count(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    redelivery_delay: str = DEFAULT_REDELIVERY_DELAY,
 ) -> StreamingQuery:
     """Count words of arriving text files; a re-delivered file_id counts once.
 
@@ -59,7 +59,7 @@ def start_word_count(
     :func:`read_latest_counts`).
     """
     files = read_landing(spark, source_dir, TEXT_FILES_SCHEMA)
-    unique = files.withWatermark("arrived_at", redelivery_delay).dropDuplicatesWithinWatermark(["file_id"])
+    unique = files.dropDuplicates(["file_id"])
     words = explode_lines(unique).select(F.explode(split_words("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(table_dir))
@@ -80,7 +80,6 @@ def start_class_count(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    redelivery_delay: str = DEFAULT_REDELIVERY_DELAY,
 ) -> StreamingQuery:
     """Count records per class over arriving labelled-record lines.
 
@@ -90,7 +89,7 @@ def start_class_count(
     restarts (see :func:`read_class_totals`).
     """
     lines = read_landing(spark, source_dir, LABEL_LINES_SCHEMA)
-    unique = lines.withWatermark("arrived_at", redelivery_delay).dropDuplicatesWithinWatermark(["line_id"])
+    unique = lines.dropDuplicates(["line_id"])
     parsed = parse_record_lines(unique, "source_file", "line_no")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +121,6 @@ def start_hourly_class_count(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    redelivery_delay: str = DEFAULT_REDELIVERY_DELAY,
 ) -> StreamingQuery:
     """Count valid records per UTC hour of written_at and class, late lines included.
 
@@ -131,7 +129,7 @@ def start_hourly_class_count(
     updated windows (see :func:`read_latest_counts` with keys hour_start, label).
     """
     lines = read_landing(spark, source_dir, LABEL_LINES_SCHEMA)
-    unique = lines.withWatermark("arrived_at", redelivery_delay).dropDuplicatesWithinWatermark(["line_id"])
+    unique = lines.dropDuplicates(["line_id"])
     parsed = parse_record_lines(unique, "written_at").where(F.col("reason").isNull())
     hourly = parsed.groupBy(F.window("written_at", "1 hour").alias("w"), "label").agg(F.count(F.lit(1)).alias("cnt"))
     out = hourly.select(F.col("w.start").alias("hour_start"), "label", "cnt")

@@ -46,6 +46,18 @@ def test_word_count_merge_resumes(spark, odd, scratch):
     assert differences(final, expected) is None
 
 
+def test_merges_take_rows_that_arrive_on_merged_days(spark, odd, scratch):
+    lines, files = jobs.label_lines(spark, odd), jobs.text_files(spark, odd)
+    # Each day arrives in two deliveries: rows with an odd id only come once the days have been merged.
+    tables.upsert_record_labels(lines.where("line_id % 2 = 0"), os.path.join(scratch, "u"))
+    merged = tables.upsert_record_labels(lines, os.path.join(scratch, "u")).toPandas()
+    expected = tables.load_labeled_records_table(lines, os.path.join(scratch, "r"), os.path.join(scratch, "q")).toPandas()
+    assert differences(merged, expected) is None
+    tables.incremental_word_count_merge(files.where("file_id % 2 = 0"), os.path.join(scratch, "w"))
+    counts = tables.incremental_word_count_merge(files, os.path.join(scratch, "w")).toPandas()
+    assert differences(counts, words.word_count(files).toPandas()) is None
+
+
 def _land(df, folder, part):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part-{part:03d}"))
 
@@ -85,6 +97,21 @@ def test_word_stream_counts_redelivered_files_once(spark, scratch):
     assert got == {"x": 2, "y": 2, "z": 1, "": 1}
 
 
+def test_word_stream_takes_late_copies_and_old_files(spark, scratch):
+    import datetime as dt
+
+    schema = "file_id bigint, path string, body string, written_at timestamp, arrived_at timestamp"
+    day = dt.datetime(2026, 11, 20, 10, 0)
+    # Made-up files: a copy that comes 16 days late, then a new file that is 14 days older than the newest.
+    batches = [[(1, "a", "x y", day, day)], [(1, "a", "x y", day, day + dt.timedelta(days=16))], [(2, "b", "z", day, day + dt.timedelta(days=2))]]
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "t", "c"))
+    for i, rows in enumerate(batches):
+        _land(spark.createDataFrame(rows, schema), landing, i)
+        streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    got = {r["word"]: r["cnt"] for r in streams.read_latest_counts(spark, table, ["word"]).collect()}
+    assert got == {"x": 1, "y": 1, "z": 1}
+
+
 def test_hourly_counts_take_late_lines(spark, scratch):
     import datetime as dt
 
