@@ -9,13 +9,11 @@ task before the shuffle, so one dominant class adds one partial row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspace.sources.records import valid_records
+from tallyspace.sources.records import parse_record_lines, valid_records
 
 # Valid distinct labelled-record lines, in DuckDB, as reference SQL for tests.
 DUCKDB_RECORDS_CTE = r"""
@@ -87,6 +85,24 @@ LOAD_LABELED_RECORDS_TABLE_SQL = (
     + """SELECT id, arg_max(label, (written_at, line_id)) AS label, max((written_at, line_id))[2] AS line_id,
        max(written_at) AS written_at FROM records GROUP BY id"""
 )
+CLASS_SHARE_DRIFT_SQL = (
+    DUCKDB_RECORDS_CTE
+    + """, arrivals AS (SELECT line_id, CAST(min(arrived_at) AS DATE) AS arrival_day FROM label_lines GROUP BY line_id),
+counts AS (SELECT arrival_day, label, count(*) AS cnt FROM records JOIN arrivals USING (line_id) GROUP BY ALL),
+labels AS (SELECT label, sum(cnt) AS total FROM counts GROUP BY label),
+days AS (SELECT arrival_day, sum(cnt) AS of_day FROM counts GROUP BY arrival_day),
+shares AS (SELECT arrival_day, label, coalesce(cnt, 0) AS cnt, coalesce(cnt, 0) / of_day AS day_share,
+                  total / (SELECT count(*) FROM records) AS overall_share
+           FROM days CROSS JOIN labels LEFT JOIN counts USING (arrival_day, label))
+SELECT *, day_share / overall_share AS share_ratio FROM shares"""
+)
+LABEL_CORRECTION_FLOWS_SQL = (
+    DUCKDB_RECORDS_CTE
+    + """, steps AS (SELECT id, label, lag(label) OVER (PARTITION BY id ORDER BY written_at NULLS FIRST, line_id) AS before
+                 FROM records)
+SELECT before AS from_label, label AS to_label, count(*) AS n_changes, count(DISTINCT id) AS n_ids
+FROM steps WHERE before <> label GROUP BY ALL"""
+)
 
 
 def _count(name: str = "cnt"):
@@ -182,30 +198,17 @@ def label_conflicts(label_lines: DataFrame) -> DataFrame:
 def bucket_load(label_lines: DataFrame, ks: Sequence[int] = (2, 4, 8, 16)) -> DataFrame:
     """Rows per part for several part counts: k, bucket, n_rows, empty parts included.
 
-    When lcm(ks) is small, records are counted once per bucket of id mod lcm(ks)
-    and every requested k is a sum over those counts, so the data is scanned and
-    shuffled once for all k.  Otherwise each record is counted once per k.
+    Every record counts once per k, within each task first, so all k share one scan and a shuffle of few rows.
     """
     ks = sorted(set(ks))
     if not ks:
         raise ValueError("ks must not be empty")
     for k in ks:
         _check_k(k)
-    spark = label_lines.sparkSession
-    base = reduce(lambda a, b: a * b // gcd(a, b), ks, 1)
-    records = valid_records(label_lines)
-    if base <= 1 << 16:
-        fine = records.groupBy(bucket_of("id", base).alias("fine")).agg(_count("n"))
-        # len(ks) * lcm(ks) rows, built from the parameters alone.
-        mapping = spark.createDataFrame(
-            [(k, f % k, f) for k in ks for f in range(base)], "k int, bucket int, fine int"
-        )
-        counted = mapping.join(fine, "fine", "left").groupBy("k", "bucket").agg(F.sum("n").alias("n"))
-    else:
-        per_k = records.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "id")
-        counted = per_k.groupBy("k", F.pmod(F.col("id"), F.col("k")).cast("int").alias("bucket")).agg(_count("n"))
-        grid = spark.createDataFrame([(k, b) for k in ks for b in range(k)], "k int, bucket int")
-        counted = grid.join(counted, ["k", "bucket"], "left")
+    per_k = valid_records(label_lines).select(F.explode(F.array(*map(F.lit, ks))).alias("k"), "id")
+    counted = per_k.groupBy("k", F.pmod(F.col("id"), F.col("k")).cast("int").alias("bucket")).agg(_count("n"))
+    grid = label_lines.sparkSession.createDataFrame([(k, b) for k in ks for b in range(k)], "k int, bucket int")
+    counted = grid.join(counted, ["k", "bucket"], "left")
     return counted.select(
         F.col("k").cast("int"), F.col("bucket").cast("int"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_rows")
     )
@@ -221,3 +224,43 @@ def partition_rows(label_lines: DataFrame, k: int = 4, cache: bool = False) -> D
     records = valid_records(label_lines).withColumn("bucket", bucket_of("id", k))
     spread = records.repartitionById(k, "bucket")
     return spread.persist() if cache else spread
+
+
+def class_share_drift(label_lines: DataFrame) -> DataFrame:
+    """Each class's share of every arrival day against its share overall, classes that a day lacks included.
+
+    Columns: arrival_day, label, cnt, day_share, overall_share, share_ratio.  A line belongs to the day of
+    its first delivery; lines without an arrival time have no day and don't count.
+    """
+    lines = label_lines.groupBy("line_id", "line").agg(F.min("arrived_at").alias("arrived_at"))
+    records = parse_record_lines(lines.where(F.col("arrived_at").isNotNull()), "arrived_at").where(F.col("id").isNotNull())
+    counts = records.groupBy(F.to_date("arrived_at").alias("arrival_day"), "label").agg(_count())
+    # From here on there is one row per day and label; a label carries its counts by day.
+    by_day = F.map_from_entries(F.collect_list(F.struct("arrival_day", "cnt"))).alias("by_day")
+    labels = counts.groupBy("label").agg(F.sum("cnt").alias("total"), by_day)
+    days = counts.groupBy("arrival_day").agg(F.sum("cnt").alias("of_day"))
+    days = days.agg(F.collect_list(F.struct("arrival_day", "of_day"))).scalar()
+    filled = labels.select("label", "total", "by_day", F.inline(days))
+    cnt = F.coalesce(F.try_element_at("by_day", F.col("arrival_day")), F.lit(0))
+    overall = F.col("total") / counts.agg(F.sum("cnt")).scalar()
+    shares = filled.select("arrival_day", "label", cnt.alias("cnt"), (cnt / F.col("of_day")).alias("day_share"), overall.alias("overall_share"))
+    return shares.select("*", (F.col("day_share") / F.col("overall_share")).alias("share_ratio"))
+
+
+def label_correction_flows(label_lines: DataFrame) -> DataFrame:
+    """Label changes between successive lines of a record: from_label, to_label, n_changes, n_ids.
+
+    Lines follow each other by ``written_at`` (unknown times first), then ``line_id``.  They are compared
+    within each day first, and then only each day's first and last lines with those of other days, so that a
+    record with very many lines is not sorted in one task.
+    """
+    when = ["written_at", "line_id"]
+    records = valid_records(label_lines, "written_at").withColumn("day", F.to_date("written_at"))
+    in_day = Window.partitionBy("id", "day").orderBy(*when)
+    steps = records.select("id", *when, "label", F.lag("label").over(in_day).alias("before"), F.lead("label").over(in_day).alias("after"))
+    edges = steps.where(F.col("before").isNull() | F.col("after").isNull())
+    earlier = F.lag("label").over(Window.partitionBy("id").orderBy(*when)).alias("earlier")
+    across = edges.select("id", "label", "before", earlier).where(F.col("before").isNull()).select("id", "label", F.col("earlier").alias("before"))
+    changes = steps.select("id", "label", "before").union(across).where(F.col("before") != F.col("label"))
+    per_id = changes.groupBy(F.col("before").alias("from_label"), F.col("label").alias("to_label"), "id").agg(_count("n"))
+    return per_id.groupBy("from_label", "to_label").agg(F.sum("n").alias("n_changes"), _count("n_ids"))

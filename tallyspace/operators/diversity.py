@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tallyspace.operators import tiles
 from tallyspace.operators import local
+from tallyspace.operators.centers import BROADCAST_CENTER_ROWS
 from tallyspace.operators.kcenter import parts_by_id, picks_by_group, farthest_first, farthest_first_states
 
 
@@ -231,3 +232,53 @@ def diversity_quality_comparison(
         ]
     )
     return spark.createDataFrame(out, schema)
+
+
+def random_parts_diversity(
+    points: DataFrame, k: int = 8, l: int = 4, seed: int = 1237784, group_cols: Sequence[str] = ("dataset",)
+) -> DataFrame:
+    """The two-round algorithm with points spread over l parts by a seeded hash of their ids.
+
+    Unlike id mod l, this gives even parts for ids with a stride, too.  Every point with its part and its
+    places: id, group..., part, coreset_rank (among its part's picks), solution_rank (among the final
+    picks); null where it isn't picked.
+    """
+    if l < 1:
+        raise ValueError("l must be at least 1")
+    group_cols = list(group_cols)
+    part = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(l)).cast("int").alias("part")
+    spread = points.select(*group_cols, part, "id", "v")
+    states, fields = farthest_first_states(spread, k, [*group_cols, "part"])
+    solution = {}
+    for key, (ids, x) in picks_by_group(states, len(group_cols)).items():
+        solution |= {(*key, i): rank for rank, i in enumerate(local.greedy_pairs(ids, x, k), 1)}
+    rows = [
+        (*key[:-1], i, rank, solution.get((*key[:-1], i))) for key, st in states.items() for rank, i in enumerate(st.ids, 1)
+    ]
+    ranks = [T.StructField(name, T.IntegerType()) for name in ("coreset_rank", "solution_rank")]
+    picks = points.sparkSession.createDataFrame(rows, T.StructType([*fields[:-1], T.StructField("id", T.LongType()), *ranks]))
+    side = F.broadcast(picks) if len(rows) <= BROADCAST_CENTER_ROWS else picks
+    return spread.join(side, [*group_cols, "id"], "left").select("id", *group_cols, "part", "coreset_rank", "solution_rank")
+
+
+def diversity_bound(points: DataFrame, k: int = 8, l: int = 4, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
+    """How close the two-round picks come to the best possible: group..., diversity, upper_bound, ratio.
+
+    Every point lies within the k-center radius of a center, so no two points, and no mean over pairs, are
+    further apart than the centers' diameter and twice that radius.  ``diversity`` is the picks' mean distance,
+    null for a single point; ``ratio`` is null then or if all points coincide.
+    """
+    group_cols = list(group_cols)
+    n = len(group_cols)
+    rows, fields = two_round_picks(points, k, l, group_cols)
+    picks: dict[tuple, list] = {}
+    for r in rows:
+        picks.setdefault(tuple(r[:n]), []).append(r[n + 2])
+    centers, _ = farthest_first_states(points, k, group_cols)
+    out = []
+    for key, st in centers.items():
+        diversity = local.mean_distance(np.array(picks[key]))
+        upper = local.diameter(np.stack(st.vectors)) + 2 * st.radius
+        out.append((*key, diversity, upper, diversity / upper if diversity is not None and upper else None))
+    measures = [T.StructField(name, T.DoubleType()) for name in ("diversity", "upper_bound", "ratio")]
+    return points.sparkSession.createDataFrame(out, T.StructType([*fields, *measures]))

@@ -15,7 +15,7 @@ and usually several.  The driver gets at most ``candidates`` points per group an
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -210,11 +210,12 @@ def farthest_first(
     k: int,
     group_cols: Sequence[str] = ("dataset",),
     candidates: int = DEFAULT_CANDIDATES,
+    first_ids: Mapping[tuple, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Farthest-first traversal of every group, as two small DataFrames (see
     :func:`farthest_first_states`): picks (group..., rank, id, v, gap) and radii
     (group..., radius)."""
-    states, group_fields = farthest_first_states(points, k, group_cols, candidates)
+    states, group_fields = farthest_first_states(points, k, group_cols, candidates, first_ids)
     return _picks_frame(points.sparkSession, states, group_fields), _radii_frame(points.sparkSession, states, group_fields)
 
 
@@ -246,10 +247,12 @@ def farthest_first_states(
     k: int,
     group_cols: Sequence[str] = ("dataset",),
     candidates: int = DEFAULT_CANDIDATES,
+    first_ids: Mapping[tuple, int] | None = None,
 ) -> tuple[dict, list]:
     """Farthest-first traversal of every group of ``points`` (group..., id, v).
 
-    The first center is the lowest id; each next one is the non-center point
+    The first center is the one that ``first_ids`` gives for the group's values, or
+    else the lowest id; each next one is the non-center point
     farthest from its nearest center, ties to the lowest id; min(k, n) centers
     (coincident points may be chosen).  Returns two small DataFrames:
 
@@ -265,28 +268,33 @@ def farthest_first_states(
     spark = points.sparkSession
     group_cols = list(group_cols)
     points = points.select(*group_cols, "id", "v")
-    def lowest(key, x, ids):
-        i = int(np.argmin(ids))
-        return len(ids), int(ids[i]), x[i].tolist()
+    first_ids = dict(first_ids or {})
+
+    def first(key, x, ids):
+        is_other = ids != first_ids.get(key, ids.min())
+        i = int(np.lexsort((ids, is_other))[0])
+        return len(ids), bool(is_other[i]), int(ids[i]), x[i].tolist()
 
     partial = per_partition(
         points,
         group_cols,
-        lowest,
+        first,
         [
             T.StructField("n", T.LongType()),
+            T.StructField("is_other", T.BooleanType()),
             T.StructField("id", T.LongType()),
             T.StructField("v", T.ArrayType(T.DoubleType())),
         ],
     )
     # One small row per partition and group; only one row per group is collected.
-    seeds = partial.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.min_by("v", "id").alias("v"), F.min("id").alias("id"))
+    order = F.struct("is_other", "id")
+    seeds = partial.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.min_by("v", order).alias("v"), F.min_by("id", order).alias("id"))
     states: dict[tuple, _Traversal] = {}
-    for key, first in by_group(seeds.collect(), group_cols).items():
-        n = first["n"]
+    for key, seed in by_group(seeds.collect(), group_cols).items():
+        n = seed["n"]
         st = _Traversal(n=n, target=min(k, n))
-        st.ids.append(int(first["id"]))
-        st.vectors.append(np.asarray(first["v"], dtype=np.float64))
+        st.ids.append(int(seed["id"]))
+        st.vectors.append(np.asarray(seed["v"], dtype=np.float64))
         st.gaps.append(None)
         states[key] = st
     group_fields = _schema_of(points, group_cols)
@@ -345,13 +353,60 @@ def assign_to_picks(points: DataFrame, picks: DataFrame, group_cols: Sequence[st
     )
 
 
-def k_center(points: DataFrame, k: int = 8, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Farthest-first centers: group..., rank, id, radius (the same on every row of a group)."""
+def k_center(
+    points: DataFrame,
+    k: int = 8,
+    group_cols: Sequence[str] = ("dataset",),
+    first_ids: Mapping[tuple, int] | None = None,
+) -> DataFrame:
+    """Farthest-first centers: group..., rank, id, radius (the same on every row of a group).
+
+    ``first_ids`` may name the first center by group values; else it is the lowest id.
+    """
     group_cols = list(group_cols)
-    picks, radii = farthest_first(points, k, group_cols)
+    picks, radii = farthest_first(points, k, group_cols, first_ids=first_ids)
     return picks.join(radii, group_cols).select(*group_cols, "rank", "id", "radius")
 
 
+def k_center_restarts(
+    points: DataFrame, k: int = 8, starts: int = 8, seed: int = 1237784, group_cols: Sequence[str] = ("dataset",)
+) -> DataFrame:
+    """Farthest-first centers from several first centers: group..., start, rank, id, radius, is_best.
+
+    Start 1 begins at the lowest id, the others at points with the smallest seeded hashes of
+    their ids, all different.  ``is_best`` marks the start with the smallest radius, ties to the
+    lowest.  All starts advance in the same scans.  The driver holds ``starts * k`` points per group.
+    """
+    group_cols = list(group_cols)
+    chosen = {tuple(r[:-1]): [r["id"]] for r in points.groupBy(*group_cols).agg(F.min("id").alias("id")).collect()}
+    by_draw = Window.partitionBy(*group_cols).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
+    drawn = points.select(*group_cols, "id", F.row_number().over(by_draw).alias("draw")).where(F.col("draw") <= starts)
+    for r in drawn.orderBy("draw").collect():
+        ids = chosen[tuple(r[c] for c in group_cols)]
+        if r["id"] not in ids and len(ids) < starts:
+            ids.append(r["id"])
+    first_ids = {(*key, start): i for key, ids in chosen.items() for start, i in enumerate(ids, 1)}
+
+    copies = points.select(*group_cols, F.explode(F.sequence(F.lit(1), F.lit(starts))).alias("start"), "id", "v")
+    states, fields = farthest_first_states(copies, k, [*group_cols, "start"], first_ids=first_ids)
+    rows = []
+    for key, ids in chosen.items():
+        radii = [states[(*key, start)].radius for start in range(1, len(ids) + 1)]
+        best = radii.index(min(radii)) + 1
+        for start, radius in enumerate(radii, 1):
+            rows += [(*key, start, rank, i, radius, start == best) for rank, i in enumerate(states[(*key, start)].ids, 1)]
+    schema = T.StructType(
+        fields
+        + [
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("radius", T.DoubleType()),
+            T.StructField("is_best", T.BooleanType()),
+        ]
+    )
+    return points.sparkSession.createDataFrame(rows, schema)
+
+
 def k_center_clustering(points: DataFrame, k: int = 8, group_cols: Sequence[str] = ("dataset",)) -> DataFrame:
     """Every point with its farthest-first center: id, group..., center_id, rank, distance."""
     picks, _ = farthest_first(points, k, group_cols)

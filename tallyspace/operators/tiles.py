@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspace.functions.joins import per_group_side
 from tallyspace.functions.shipping import ship_by_value
 
 DEFAULT_BLOCK_SIZE = 1024
@@ -151,7 +152,7 @@ def tiled(
     """
     group_cols = list(group_cols)
     blocks = block_counts(points, group_cols, block_size).select(*group_cols, "nb")
-    with_blocks = points.join(blocks, group_cols)
+    with_blocks = points.join(per_group_side(blocks, points, group_cols), group_cols)
     blk = F.pmod(F.xxhash64(F.col("id")), F.col("nb")).cast("int")
     placed = with_blocks.select(*group_cols, "id", "v", "nb", blk.alias("blk"))
     copies = placed.select(

@@ -149,6 +149,14 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.label_conflicts(label_lines(spark, tables_dir))
 
 
+def class_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classes.class_share_drift(label_lines(spark, tables_dir))
+
+
+def label_correction_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classes.label_correction_flows(label_lines(spark, tables_dir))
+
+
 def bucket_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.bucket_load(label_lines(spark, tables_dir), ks=(2, 4, 8, 16))
 
@@ -248,6 +256,11 @@ def k_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("dataset", "rank", F.col("id").alias("point_id"), "radius")
 
 
+def k_center_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = kcenter.k_center_restarts(checkpointed_points(spark, tables_dir), k=8, starts=8, seed=1237784)
+    return out.withColumnRenamed("id", "point_id")
+
+
 def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = kcenter.k_center_clustering(checkpointed_points(spark, tables_dir), k=8)
     return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
@@ -285,6 +298,15 @@ def diversity_maximization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("dataset", "rank", F.col("id").alias("point_id"))
 
 
+def random_parts_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = diversity.random_parts_diversity(checkpointed_points(spark, tables_dir), k=8, l=4, seed=1237784)
+    return out.withColumnRenamed("id", "point_id")
+
+
+def diversity_remote_clique_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diversity.diversity_bound(checkpointed_points(spark, tables_dir), k=8, l=4)
+
+
 def diversity_quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diversity.diversity_quality_comparison(checkpointed_points(spark, tables_dir), k=8, l=4)
 

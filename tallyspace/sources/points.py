@@ -2,9 +2,8 @@
 
 Every point set (``dataset``) has one dimension: the most common token count of
 its lines, or the most common length of its non-empty coordinate arrays, ties to
-the smaller.  That mode is a tiny aggregate (one row per dataset and length)
-joined back on ``dataset``; adaptive execution broadcasts it once its real size
-is known.
+the smaller.  That mode is one row per dataset, which is broadcast behind a check
+of the number of datasets, so that points are never shuffled on ``dataset``.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspace.functions.joins import per_group_side
 from tallyspace.functions.text import drop_trailing_cr
 from tallyspace.functions.vectors import is_finite
 
@@ -73,7 +73,7 @@ def parse_point_lines(point_lines: DataFrame, *keep: str) -> DataFrame:
     )
     lines = lines.select("*", F.transform(tokens, lambda t: F.regexp_replace(t, _BLANKS, "")).alias("_tok"))
     lines = lines.select("*", F.size("_tok").alias("_n"))
-    dims = _mode_per_dataset(lines, "_n", "dimension")
+    dims = per_group_side(_mode_per_dataset(lines, "_n", "dimension"), point_lines, ["dataset"])
     not_number = F.exists("_tok", lambda t: ~(t.rlike(_DECIMAL) | t.rlike(_NON_FINITE_WORD)))
     values = F.transform("_tok", lambda t: F.when(t.rlike(_DECIMAL), t.try_cast("double")).otherwise(F.lit(float("nan"))))
     with_values = lines.join(dims, "dataset").select("*", values.alias("_v"))
@@ -113,7 +113,7 @@ def profile_point_vectors(point_vectors: DataFrame) -> DataFrame:
     """
     sized = point_vectors.select("point_id", "dataset", "coords", F.size("coords").alias("_len"))
     nonempty = sized.where(F.col("coords").isNotNull() & (F.col("_len") > 0))
-    dims = _mode_per_dataset(nonempty, "_len", "dimension")
+    dims = per_group_side(_mode_per_dataset(nonempty, "_len", "dimension"), point_vectors, ["dataset"])
     defect = (
         F.when(F.col("coords").isNull(), F.lit(DEFECTS[0]))
         .when(F.col("_len") == 0, F.lit(DEFECTS[1]))

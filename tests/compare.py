@@ -22,6 +22,8 @@ def _norm(v, digits: int):
         return (v.tz_convert(None) if v.tzinfo else v).isoformat()
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, datetime.date):  # some readers return dates as timestamps at midnight
+        return datetime.datetime.combine(v, datetime.time()).isoformat()
     return v
 
 

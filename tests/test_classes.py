@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import duckdb
 import pytest
 
@@ -86,6 +88,8 @@ def test_results_do_not_depend_on_k(spark, odd):
         ("read_labeled_records", classes.READ_LABELED_RECORDS_SQL),
         ("quarantine_bad_records", classes.QUARANTINE_BAD_RECORDS_SQL),
         ("class_frequency_report", classes.CLASS_FREQUENCY_REPORT_SQL),
+        ("class_share_drift", classes.CLASS_SHARE_DRIFT_SQL),
+        ("label_correction_flows", classes.LABEL_CORRECTION_FLOWS_SQL),
     ],
 )
 def test_against_duckdb(spark, odd, name, sql):
@@ -93,3 +97,11 @@ def test_against_duckdb(spark, odd, name, sql):
     duckdb_views(con, odd)
     got = getattr(jobs, name)(spark, odd).toPandas()
     assert differences(got, con.execute(sql).df()) is None
+
+
+def test_label_corrections_within_and_across_days(spark):
+    # Made-up lines of two records: 1 goes a, b, b, a, b over three days, and 2 keeps its label.
+    rows = [("1 a", 1, 1), ("1 b", 1, 2), ("1 b", 2, 1), ("1 a", 3, 1), ("1 b", 3, 2), ("2 a", 1, 1), ("2 a", 3, 1)]
+    lines = [(i, "b", i, t, datetime(2026, 1, day, hour), None) for i, (t, day, hour) in enumerate(rows)]
+    got = classes.label_correction_flows(spark.createDataFrame(lines, LINES_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [("a", "b", 2, 1), ("b", "a", 1, 1)]

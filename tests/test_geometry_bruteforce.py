@@ -100,3 +100,56 @@ def test_quality_comparison(spark, case):
         two_avg = bf.average_distance(x[np.array([np.flatnonzero(ids == u)[0] for u in two])])
         assert _close(got[ds]["full_avg"], full_avg) and _close(got[ds]["coreset_avg"], two_avg)
         assert _close(got[ds]["ratio"], two_avg / full_avg)
+
+
+def test_restarts(spark, case):
+    tables, points = case
+    got = jobs.k_center_restarts(spark, tables).toPandas()
+    for ds, (ids, x) in points.items():
+        rows = got[got.dataset == ds]
+        firsts, radii = [], {}
+        for start, own in rows.groupby("start"):
+            own = own.sort_values("rank")
+            firsts.append(own.point_id.iloc[0])
+            index = np.array([np.flatnonzero(ids == p)[0] for p in own.point_id])
+            near = np.sqrt(((x[:, None] - x[index]) ** 2).sum(axis=2))
+            radii[start] = near.min(axis=1).max()
+            assert np.allclose(own.radius, radii[start])
+            for j in range(1, len(index)):  # each pick is as far from the earlier ones as any point
+                gaps = near[:, :j].min(axis=1)
+                assert math.isclose(gaps[index[j]], gaps.max(), rel_tol=1e-9)
+        assert firsts[0] == ids.min() and len(set(firsts)) == len(firsts) == min(8, len(ids))
+        assert len(set(rows[rows.is_best].start)) == 1
+        assert math.isclose(radii[rows[rows.is_best].start.iloc[0]], min(radii.values()), rel_tol=1e-9)
+        assert list(rows[rows.start == 1].sort_values("rank").point_id) == bf.farthest_first(ids, x, 8)[0]
+
+
+def test_random_parts(spark, case):
+    tables, points = case
+    got = jobs.random_parts_diversity(spark, tables).toPandas()
+    for ds, (ids, x) in points.items():
+        rows = got[got.dataset == ds].set_index("point_id")
+        assert sorted(rows.index) == sorted(ids)
+        part, union = rows.part.loc[ids].to_numpy(), []
+        for p in range(4):
+            mask = part == p
+            assert abs(mask.sum() - len(ids) / 4) <= 5 * math.sqrt(len(ids) / 4)
+            if mask.any():
+                picks = bf.farthest_first(ids[mask], x[mask], 8)[0]
+                assert list(rows[(rows.part == p) & rows.coreset_rank.notna()].sort_values("coreset_rank").index) == picks
+                union += picks
+        index = np.array([np.flatnonzero(ids == u)[0] for u in union])
+        assert list(rows[rows.solution_rank.notna()].sort_values("solution_rank").index) == bf.greedy(ids[index], x[index], 8)
+
+
+def test_diversity_bound(spark, case):
+    tables, points = case
+    got = {r["dataset"]: r for r in jobs.diversity_remote_clique_bound(spark, tables).collect()}
+    two = {r["dataset"]: r for r in jobs.diversity_quality_comparison(spark, tables).collect()}
+    assert set(got) == set(points)
+    for ds, (ids, x) in points.items():
+        picks, _, radius = bf.farthest_first(ids, x, 8)
+        best = bf.farthest_pair(ids[np.isin(ids, picks)], x[np.isin(ids, picks)])
+        assert _close(got[ds]["diversity"], two[ds]["coreset_avg"])
+        assert _close(got[ds]["upper_bound"], (best[2] if best else 0.0) + 2 * radius)
+        assert got[ds]["ratio"] <= 1
