@@ -233,36 +233,31 @@ def _top_partners(d: np.ndarray, other_ids: np.ndarray, k: int):
 
 
 def top_partners_kernel(group_cols: Sequence[str], k: int):
-    """Tile kernel: for every point of the tile, its k farthest partners within the tile.
+    """Tile kernel: the tile's pairs that a greedy choice of k points by farthest pairs can pick.
 
-    Partners are ordered by distance, descending, then by partner id.  Rows:
-    group..., id, other, d2.
+    Such a pair is among the k farthest partners of both of its ends.  Of those pairs, ordered
+    by distance, descending, then by ids, each one before it is picked or touches one of fewer than k
+    picked points, which have at most k such pairs each; so the first k*k + k are enough.
+    Rows, two for each pair, one from either end: group..., id, other, d2.
     """
     group_cols = list(group_cols)
     names = ["id", "other", "d2"]
 
     def kernel(key, table):
         ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
-        parts = []
+        d = sq_distances(xa, xb) if len(ids_a) and len(ids_b) else np.zeros((len(ids_a), len(ids_b)))
         if diagonal:
-            if len(ids_a) >= 2:
-                d = sq_distances(xa, xa)
-                np.fill_diagonal(d, -np.inf)
-                r, c = _top_partners(d, ids_a, k)
-                parts.append((ids_a[r], ids_a[c], d[r, c]))
-        elif len(ids_a) and len(ids_b):
-            d = sq_distances(xa, xb)
-            r, c = _top_partners(d, ids_b, k)
-            parts.append((ids_a[r], ids_b[c], d[r, c]))
-            dt = d.T
-            r, c = _top_partners(dt, ids_a, k)
-            parts.append((ids_b[r], ids_a[c], dt[r, c]))
-        cols = {
-            "id": np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.int64),
-            "other": np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64),
-            "d2": np.concatenate([p[2] for p in parts]) if parts else np.zeros(0, dtype=np.float64),
-        }
-        return _result(key, group_cols, cols, names)
+            np.fill_diagonal(d, -np.inf)
+        r, c = _top_partners(d, ids_b, k)
+        back_c, back_r = (c, r) if diagonal else _top_partners(d.T, ids_a, k)
+        if diagonal:
+            r, c, back_r, back_c = r[r < c], c[r < c], back_r[back_r < back_c], back_c[back_r < back_c]
+        mutual = np.intersect1d(r * len(ids_b) + c, back_r * len(ids_b) + back_c)
+        r, c = np.divmod(mutual, max(1, len(ids_b)))
+        a, b, d2 = ids_a[r], ids_b[c], d[r, c]
+        first = np.lexsort((np.maximum(a, b), np.minimum(a, b), -d2))[: k * k + k]
+        a, b, d2 = a[first], b[first], d2[first]
+        return _result(key, group_cols, {"id": np.r_[a, b], "other": np.r_[b, a], "d2": np.r_[d2, d2]}, names)
 
     return kernel
 
