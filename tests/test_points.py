@@ -149,3 +149,13 @@ def test_reports_agree_with_their_operators(spark, odd):
         import numpy as np
 
         assert got["avg_distance"].iloc[0] == pytest.approx(bf.average_distance(np.stack(group["v"].to_list())))
+
+
+def test_validation_does_not_shuffle_points_by_set(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables beyond the limit
+    try:
+        plan = jobs.valid_point_vectors(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
