@@ -4,6 +4,9 @@ A word is cut greedily: the longest piece of the vocabulary first, then the long
 The vocabulary is a trie.  Where a word can go no further, a failure link leads to the node for what
 remains after the pieces found so far, and the number of those pieces is stored with the link.  So each
 character is looked at once, however long the word.
+
+Where no piece fits, one character counts as its UTF-8 bytes, each a piece of its own in such
+vocabularies, and the matching goes on after it.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def read_pieces(name: str, folder: str | None = None) -> list[str]:
 
 
 class PieceCounter:
-    """Counts the pieces of a word; a word that the vocabulary can't cover counts as one unknown piece."""
+    """Counts the pieces of a word; where no piece fits, one character counts as its UTF-8 bytes."""
 
     def __init__(self, pieces: Iterable[str]):
         pieces = set(pieces) - {""}
@@ -50,7 +53,7 @@ class PieceCounter:
                     above.append((node, letter))
                 node = child
             is_piece[node] = True
-        self.link: list[int | None] = [None] * len(is_piece)
+        self.link = [0] * len(is_piece)
         self.popped = [0] * len(is_piece)
         depth = [0] * len(is_piece)
         for node in range(1, len(is_piece)):
@@ -60,25 +63,28 @@ class PieceCounter:
                 self.link[node], self.popped[node] = 0, 1
                 continue
             parent, letter = above[node]
-            self.link[node], self.popped[node] = self.step(self.link[parent], self.popped[parent], letter)
-
-    def step(self, node: int | None, count: int, letter: str) -> tuple[int | None, int]:
-        """Follow failure links from ``node`` until ``letter`` fits; the node is null if it never does."""
-        while node is not None and (node, letter) not in self.next:
+            if parent:
+                self.link[node], self.popped[node] = self.step(self.link[parent], self.popped[parent], letter)
+            else:
+                self.popped[node] = len(letter.encode("utf-8"))
+
+    def step(self, node: int, count: int, letter: str) -> tuple[int, int]:
+        """Follow failure links from ``node`` until ``letter`` fits; if it never does, count its bytes at the root."""
+        while (node, letter) not in self.next:
+            if not node:
+                return 0, count + len(letter.encode("utf-8"))
             count += self.popped[node]
             node = self.link[node]
-        return (None if node is None else self.next[node, letter]), count
+        return self.next[node, letter], count
 
     def count(self, word: str) -> int:
         node, count = 0, 0
         for letter in WORD_START + word:
             node, count = self.step(node, count, letter)
-            if node is None:
-                return 1
         while node:
             count += self.popped[node]
             node = self.link[node]
-        return 1 if node is None else count
+        return count
 
 
 class WordCounts(dict):

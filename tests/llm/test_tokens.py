@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zlib
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyspace.llm import packing, token_counts, token_files
@@ -109,18 +111,25 @@ def greedy_count(word: str, pieces: set) -> int:
     rest, count = token_counts.WORD_START + word, 0
     while rest:
         length = next((n for n in range(len(rest), 0, -1) if rest[:n] in pieces), 0)
-        if not length:
-            return 1
-        rest, count = rest[length:], count + 1
+        count += 1 if length else len(rest[0].encode())
+        rest = rest[length or 1 :]
     return count
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.sets(st.text(alphabet="▁ab", min_size=1, max_size=5), max_size=12), st.text(alphabet="ab", max_size=15))
+@given(st.sets(st.text(alphabet="▁abé", min_size=1, max_size=5), max_size=12), st.text(alphabet="abé喝", max_size=15))
 def test_piece_counter_equals_greedy_matching(pieces, word):
     assert token_counts.PieceCounter(pieces).count(word) == greedy_count(word, pieces)
 
 
+def test_long_text_without_spaces_counts_every_character(spark):
+    texts = ["喝咖啡" * 2000, "喝" + "river" * 1000 + "啡"]
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = token_counts.count_tokens(docs, token_counts.read_pieces("piece_bpe_32k.model")).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(model.encode(t)) for i, t in enumerate(texts)}
+
+
 def test_token_counts_of_documents(odd_docs, odd_texts, no_docs):
     pieces = token_counts.read_pieces("piece_bpe_32k.model")
     known = set(pieces)
