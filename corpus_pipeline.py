@@ -35,7 +35,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the target mixture; a document stands there once for each epoch it is taken in."""
-    return mixing.mix(docs, jobs.mixture_levels(), jobs.MIXTURE_WEIGHTS, jobs.MIXTURE_BUDGET).select(docs.columns)
+    mixed = mixing.mix(docs, jobs.mixture_levels(), jobs.MIXTURE_WEIGHTS, jobs.document_tokens(), jobs.MIXTURE_BUDGET)
+    return mixed.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ MIXTURE_WEIGHTS = {
     ("picked", "en"): 5, ("picked", "de"): 2, ("picked", "fr"): 2, ("picked", "es"): 2,
 }
 
-#: Words in the mixture for each word in the documents; 20% more leaves room for repeated epochs.
+#: Tokens in the mixture for each token in the documents; 20% more leaves room for repeated epochs.
 MIXTURE_BUDGET = 1.2
 
 
@@ -60,11 +60,17 @@ def mixture_levels() -> dict[str, Column]:
     return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
+def document_tokens() -> Column:
+    """Tokens of a document as :func:`packed_sequences` packs them."""
+    return packing.packed_length("text", read_tokenizer("word_bpe_49k.json"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents to the target weights: which documents are taken, and in which epochs."""
-    docs = read_table(spark, tables_dir, "documents")
-    mixed = mixing.mix(docs, mixture_levels(), MIXTURE_WEIGHTS, MIXTURE_BUDGET)
-    return mixed.select("doc_id", "epoch", *(c.alias(n) for n, c in mixture_levels().items()), mixing.word_count(F.col("text")).alias("n_words"))
+    sizes = mixing.word_count(F.col("text")).alias("n_words"), document_tokens().alias("n_tokens")
+    docs = materialize(read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", *sizes), "document-sizes")
+    mixed = mixing.mix(docs, mixture_levels(), MIXTURE_WEIGHTS, F.col("n_tokens"), MIXTURE_BUDGET)
+    return mixed.select("doc_id", "epoch", *(c.alias(n) for n, c in mixture_levels().items()), "n_words", "n_tokens")
 
 
 def document_statistics(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, quality.Model]:

@@ -5,7 +5,7 @@ its documents can give in ``max_epochs`` passes; what one node can't use goes to
 only what they can't use either goes further up.  A leaf then takes a prefix of an endless seeded
 stream: all its documents in random order, again in another order, and so on.
 
-Only sums per leaf reach Spark's driver.  The prefix's end is found from hashes and word counts,
+Only sums per leaf reach Spark's driver.  The prefix's end is found from hashes and token counts,
 so texts are never shuffled or sorted.
 """
 
@@ -43,7 +43,7 @@ def split_budget(budget: int, weights: Sequence[float], limits: Sequence[int]) -
 
 
 def plan_leaves(leaves: Mapping[tuple, int], budget: int, weights: Mapping[tuple, float], max_epochs: int) -> dict[tuple, int]:
-    """Words for each leaf.  ``leaves``: words by path; ``weights``: by path or its beginning, 1 if not listed."""
+    """Tokens for each leaf.  ``leaves``: tokens by path; ``weights``: by path or its beginning, 1 if not listed."""
     plan: dict[tuple, int] = {}
 
     def descend(path: tuple, below: list[tuple], share: int) -> None:
@@ -72,16 +72,17 @@ def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[tuple, float],
+    tokens: Column,
     budget_ratio: float = 1.0,
     max_epochs: int = 4,
     seed: int = 42,
 ) -> DataFrame:
     """The rows of ``docs`` in the mix, each once per epoch it is taken in, with a column ``epoch`` from 0.
 
-    ``levels`` gives each level's value by name, from the root down, and the budget is
-    ``budget_ratio`` times the words of all texts.  A leaf's last document is taken whole, so a
+    ``levels`` gives each level's value by name, from the root down, and ``tokens`` the size of each
+    document.  The budget is ``budget_ratio`` times the tokens of all documents.  A leaf's last document is taken whole, so a
     leaf may exceed its budget by less than one document; rows that share a doc_id stay together.
-    Null level values form a group of their own.  Texts without words are taken once if their
+    Null level values form a group of their own.  Documents without tokens are taken once if their
     leaf gets any budget.  A column ``epoch`` of the input is replaced; other columns stay as they are.
     """
     names = [f"level_{i}" for i in range(len(levels))]
@@ -91,15 +92,15 @@ def mix(
         return F.xxhash64(F.lit(seed), F.lit(epoch) if isinstance(epoch, int) else epoch, "doc_id")
 
     spark = docs.sparkSession
-    sized = materialize(docs.select(*paths, "doc_id", word_count(F.col("text")).alias("words")), "document-words")
-    totals = sized.groupBy(*names).agg(F.sum("words").alias("words"), F.count("*").alias("rows")).collect()
+    sized = materialize(docs.select(*paths, "doc_id", tokens.alias("tokens")), "document-tokens")
+    totals = sized.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")).collect()
     leaves = {tuple(r[name] for name in names): r for r in totals}
-    words = {path: r["words"] for path, r in leaves.items()}
-    shares = plan_leaves(words, round(budget_ratio * sum(words.values())), weights, max_epochs)
+    sizes = {path: r["tokens"] for path, r in leaves.items()}
+    shares = plan_leaves(sizes, round(budget_ratio * sum(sizes.values())), weights, max_epochs)
 
     plan = []
     for path, share in shares.items():
-        epochs, rest = divmod(share, words[path]) if words[path] else (1, 0)
+        epochs, rest = divmod(share, sizes[path]) if sizes[path] else (1, 0)
         if rest or epochs:
             plan.append((*path, epochs, rest, max(1, int(leaves[path]["rows"] ** 0.5))))
     columns = ", ".join(f"{name} string" for name in names)
@@ -113,17 +114,17 @@ def mix(
 
     # The last epoch's prefix ends inside one slice of the leaf's hash range; only that slice is sorted.
     ending = sized.join(F.broadcast(leaf_plan), same_leaf(sized, leaf_plan)).where("rest > 0")
-    ending = ending.select(*(leaf_plan[n] for n in names), "rest", "slices", "words", order(F.col("epochs")).alias("at"))
+    ending = ending.select(*(leaf_plan[n] for n in names), "rest", "slices", "tokens", order(F.col("epochs")).alias("at"))
     ending = ending.withColumn("slice", F.floor((F.shiftrightunsigned("at", 11) * F.lit(2.0**-53)) * F.col("slices")))
     ending = ending.withColumn("at", F.shiftrightunsigned("at", 1))
     by_slice = Window.partitionBy(*names).orderBy("slice")
-    slices = ending.groupBy(*names, "rest", "slice").agg(F.sum("words").alias("in_slice"))
+    slices = ending.groupBy(*names, "rest", "slice").agg(F.sum("tokens").alias("in_slice"))
     slices = slices.withColumn("before", F.sum("in_slice").over(by_slice) - F.col("in_slice"))
     last = slices.where("before < rest and before + in_slice >= rest").select(*names, "slice", "before")
     last = spark.createDataFrame(last.collect(), last.schema)
     inside = ending.join(F.broadcast(last), same_leaf(ending, last) & (ending["slice"] == last["slice"]))
-    inside = inside.select(*(ending[n] for n in names), "rest", "before", "words", "at")
-    upto = F.col("before") + F.sum("words").over(Window.partitionBy(*names).orderBy("at"))
+    inside = inside.select(*(ending[n] for n in names), "rest", "before", "tokens", "at")
+    upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("at"))
     ends = inside.withColumn("upto", upto).where("upto >= rest").groupBy(*names).agg(F.min("at").alias("end"))
     ends = spark.createDataFrame([(*r[:-1], r["end"]) for r in ends.collect()], f"{columns}, end long")
     final_plan = leaf_plan.join(F.broadcast(ends), same_leaf(leaf_plan, ends), "left").select(

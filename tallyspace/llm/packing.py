@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,18 @@ def cut_into_pieces(
     )
 
 
+def packed_length(text: str, tokenizer_json: str, ignores_space_and_case: bool = True) -> Column:
+    """Places that the whole text in column ``text`` takes up in sequences: its token ids and the end id."""
+
+    @F.arrow_udf(T.LongType())
+    def length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TextEncoder(tokenizer_json, ignores_space_and_case)
+        for texts in batches:
+            yield pa.array([len(ids) + 1 for ids in encoder.encode(texts)], pa.int64())
+
+    return length(text)
+
+
 def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
     """The bin of each item, taken in the given order: the fullest bin with room, else a new one."""
     bins_by_room: list[list[int]] = [[] for _ in range(capacity + 1)]

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspace.llm import minhash, mixing, quality, repeats, shards, simhash
 from tallyspace.llm.components import connected_components
 
@@ -46,7 +47,7 @@ def test_mixture_takes_seeded_prefixes(spark):
     for i in range(4000):
         words["a" if i % 3 == 0 else "b"] += i % 50
     weights = {("a",): 3.0, ("b",): 1.0}
-    got = mixing.mix(docs, {"lang": F.col("lang")}, weights, budget_ratio=1.0, max_epochs=4).toPandas()
+    got = mixing.mix(docs, {"lang": F.col("lang")}, weights, mixing.word_count(F.col("text")), budget_ratio=1.0, max_epochs=4).toPandas()
     total = sum(words.values())
     for lang, share in (("a", 0.75), ("b", 0.25)):
         own = got[got.lang == lang]
@@ -54,16 +55,26 @@ def test_mixture_takes_seeded_prefixes(spark):
         assert share * total - 1 <= taken < share * total + 50
         epochs = Counter(own.doc_id)
         assert max(epochs.values()) - min(epochs.get(i, 0) for i in range(4000) if (i % 3 == 0) == (lang == "a")) <= 1
-    again = mixing.mix(docs.repartition(5), {"lang": F.col("lang")}, weights).toPandas()
+    again = mixing.mix(docs.repartition(5), {"lang": F.col("lang")}, weights, mixing.word_count(F.col("text"))).toPandas()
     assert sorted(zip(got.doc_id, got.epoch)) == sorted(zip(again.doc_id, again.epoch))
     assert list(got.columns) == ["doc_id", "text", "lang", "epochs", "level_0", "epoch"]
 
 
 def test_mixture_of_odd_documents(odd_docs, no_docs):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
-    got = mixing.mix(odd_docs, levels, {}, budget_ratio=4.0).groupBy("doc_id").count().collect()
+    got = mixing.mix(odd_docs, levels, {}, mixing.word_count(F.col("text")), budget_ratio=4.0).groupBy("doc_id").count().collect()
     assert {r["doc_id"] for r in got} >= set(range(3, 13)) and max(r["count"] for r in got) == 4
-    assert mixing.mix(no_docs, levels, {}).count() == 0
+    assert mixing.mix(no_docs, levels, {}, mixing.word_count(F.col("text"))).count() == 0
+
+
+def test_mixture_meets_its_weights_in_packed_tokens(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 100), "en", "src1") for i in range(300)]
+    rows += [(i, "".join(rng.choices("喝咖啡", k=100)), "de", "src1") for i in range(300, 600)]  # made up: one word each
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix_sources(spark, docs, ""), "").toPandas()
+    english = packed.doc_id < 300
+    assert math.isclose(packed[english].length.sum() / packed[~english].length.sum(), 5 / 2, rel_tol=0.03)
 
 
 # sharding ------------------------------------------------------------------------
