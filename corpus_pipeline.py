@@ -8,7 +8,6 @@ result of every stage as a table, so a lost executor never costs more than one s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspace.llm import jobs, mixing, packing, quality, repeats, simhash
 from tallyspace.llm.token_ids import read_tokenizer
@@ -23,9 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return simhash.keep_one_per_group(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

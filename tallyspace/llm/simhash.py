@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,14 +43,14 @@ def text_fingerprint(text: str, shingle_words: int, seed: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42, *others: Column) -> DataFrame:
+    """doc_id, fingerprint (a signed 64-bit integer) and ``others`` of every row; a null text counts as empty."""
 
     @F.arrow_udf(T.LongType())
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([text_fingerprint(t.as_py() or "", shingle_words, seed) for t in texts], pa.int64())
 
-    return docs.select(F.col("doc_id").cast("long"), fingerprint("text").alias("fingerprint"))
+    return docs.select(F.col("doc_id").cast("long"), fingerprint("text").alias("fingerprint"), *others)
 
 
 def subtries(prints: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +179,16 @@ def fingerprint_links(prints: DataFrame, most_bits: int, subtrie_size: int = 100
     return placed.groupBy("pair").applyInArrow(join, "a long, b long")
 
 
+def group_firsts(by_row: DataFrame, row: Column, most_bits: int) -> DataFrame:
+    """Every distinct fingerprint with the smallest ``row`` in its group of near-duplicates: fingerprint, first."""
+    prints = materialize(by_row.groupBy("fingerprint").agg(F.min(row).alias("least")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(prints, most_bits))
+    group = F.coalesce("component", "fingerprint").alias("component")
+    grouped = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select("fingerprint", "least", group)
+    firsts = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    return grouped.join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2, seed: int = 42) -> DataFrame:
     """Every row with its group of near-duplicates: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -187,14 +197,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2,
     belong to groups but never name one.  An empty table gives no rows.
     """
     by_row = materialize(fingerprints(docs, shingle_words, seed), "fingerprints")
-    prints = materialize(by_row.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(prints, most_bits))
-    group = F.coalesce("component", "fingerprint").alias("component")
-    grouped = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select("fingerprint", "least", group)
-    named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = grouped.join(named, "component").select("fingerprint", "component_id")
+    names = group_firsts(by_row, F.col("doc_id"), most_bits).withColumnRenamed("first", "component_id")
     hex_digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return by_row.join(names, "fingerprint").select("doc_id", hex_digits, "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2, seed: int = 42) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that with the smallest doc_id; null comes last.
+
+    Rows are told apart by doc_id and a hash of the text, which also decides between rows that share a
+    doc_id.  Of rows that are equal in both, any one stays.
+    """
+    by_row = materialize(fingerprints(docs, shingle_words, seed, F.xxhash64("text").alias("text_key")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "text_key")
+    rows = by_row.join(group_firsts(by_row, row, most_bits), "fingerprint")
+    rows = rows.groupBy("doc_id", "text_key", row.eqNullSafe(F.col("first")).alias("stays")).count()
+    changed = materialize(rows.where("NOT stays OR count > 1"), "near-duplicate-rows")
+
+    def same_row(other: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(other["doc_id"]) & (F.xxhash64(docs["text"]) == other["text_key"])
+
+    kept, repeated = docs.join(changed, same_row(changed), "left_anti"), changed.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same_row(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 ship_by_value(__name__)

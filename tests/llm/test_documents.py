@@ -225,6 +225,17 @@ def test_near_duplicates_of_odd_documents(odd_docs, odd_texts, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, no_docs):
+    rng = random.Random(8)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (3, b), (5, b + " "), (5, c), (None, d), (None, d), (None, d + " "), (None, c), (7, e), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 6 and {(1, a), (3, b), (5, c), (7, e), (9, "")} < set(got)
+    assert [t.strip() for i, t in got if i is None] == [d]
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, no_docs, "").count() == 0
+
+
 # repeated passages ---------------------------------------------------------------
 
 
