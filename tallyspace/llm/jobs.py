@@ -1,7 +1,7 @@
 """Training-data jobs over a folder of Parquet tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 ``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet``
-(doc_id, quality) and ``embeddings.parquet`` (vec_id, embedding).  Tokenizer files are read
+(doc_id, quality), ``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding).  Tokenizer files are read
 from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.llm import mixing, packing, quality, repeats, search, shards, simhash, token_counts, token_files
+from tallyspace.llm import clustering, mixing, packing, quality, ranking, repeats, search, shards, simhash, token_counts, token_files
 from tallyspace.llm.token_ids import read_tokenizer
 from tallyspace.session import materialize, new_work_dir
 
@@ -108,3 +108,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word pieces of all documents by greedy longest match."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), token_counts.read_pieces("piece_bpe_32k.model"))
+
+
+def documents_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item the 10 documents that share most of its words, to find leaked and related texts."""
+    return ranking.rank_documents(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")), k=10)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings of 64 components in 16 clusters, in steps of 1/64 per component."""
+    vectors = clustering.whole_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=64, width=64)
+    return clustering.cluster_vectors(vectors, k=16, rounds=3).withColumnRenamed("id", "vec_id")
