@@ -28,7 +28,7 @@ SPACE_RUN = r"[\s\v\p{Z}\x{85}][\s\v]|\x00"
 MIXED_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
 PUNCTUATION = string.punctuation.encode("ascii")
 LONGEST_KEPT_WORD = 64
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -60,10 +60,18 @@ class WordIds(dict):
         self.normalizer = tokenizer.normalizer
         self.merge = tokenizer.model.tokenize
         self.letters = byte_letters()
+        self.older: dict[bytes, bytes] = {}
+
+    def age(self) -> None:
+        """Forget the words that were not asked for since the last call."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, chunk: bytes) -> bytes:
         stem = chunk.rstrip(PUNCTUATION)
-        if len(stem) < len(chunk) and stem[-1:].isalpha():
+        if chunk in self.older:
+            ids = self.older[chunk]
+        elif len(stem) < len(chunk) and stem[-1:].isalpha():
             ids = self[stem] + self[chunk[len(stem) :]]
         elif len(chunk) > 1 and chunk[0] == 10 and not starts_with_space(chunk[1:5]):  # a line feed and a word
             ids = self[b"\n"] + self[chunk[1:]]
@@ -102,11 +110,11 @@ class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     ``ignores_space_and_case`` is for vocabularies that drop white space and case.  The
-    names of special tokens inside a text count as ordinary text.  ``max_words`` bounds
-    the words kept in memory; when it is reached, they are forgotten and learned anew.
+    names of special tokens inside a text count as ordinary text.  Up to twice ``max_words``
+    words are kept in memory; the rare ones are forgotten first.
     """
 
-    def __init__(self, tokenizer_json: str, ignores_space_and_case: bool = False, max_words: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, ignores_space_and_case: bool = False, max_words: int = 250_000):
         self.words = words_of_worker(tokenizer_json)
         self.plain = ignores_space_and_case
         self.max_words = max_words
@@ -116,10 +124,11 @@ class TextEncoder:
         size = max(1, len(texts) * BYTES_AT_ONCE // max(1, texts.nbytes))
         for at in range(0, len(texts), size):
             yield from self._encode(texts.slice(at, size).fill_null(""))
+            pa.default_memory_pool().release_unused()
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self.words) > self.max_words:
-            self.words.clear()
+            self.words.age()
         if self.plain:
             chunks = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         else:  # cut before every space and line feed
