@@ -1,9 +1,9 @@
 """Remove passages that repeat across documents.
 
-A passage counts as repeated from ``min_words`` words on.  Windows of half that length come first: of
-all those inside a full window only the one with the smallest hash is looked at, which equal windows
-choose alike.  Only where such a half window occurs in several documents are windows extended to twice
-that length, and those that repeat decide.  Longer windows need no level of their own, since every
+A passage counts as repeated from ``min_words`` words on.  Short windows come first: of all those inside a
+full window only the one with the smallest hash is looked at, which equal windows choose alike.  Only
+where such a short window occurs in several documents are windows extended to twice that length, and so
+on up to full windows; those that repeat decide.  Longer windows need no level of their own, since every
 repeated longer passage consists of repeated windows of ``min_words`` words.
 
 Whole documents that repeat word for word are settled by one digest and take no part in the windows.
@@ -25,7 +25,12 @@ from tallyspace.functions.shipping import ship_by_value
 from tallyspace.session import materialize
 
 BASE = 0x9E3779B97F4A7C15
-BYTES_AT_ONCE = 8_000_000
+OTHER_BASE = 0xC2B2AE3D27D4EB4F
+BYTES_AT_ONCE = 2_000_000
+#: Windows of the first level have more than half as many words, and at most as many.
+SHORT_WORDS = 25
+#: A key with more than one in so many rows is common; there are fewer of them than this.
+COMMON_SHARE = 10_000
 WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -44,25 +49,33 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         empty = pc.equal(trimmed, "").to_numpy(zero_copy_only=False)
         for start, end, nothing in zip(ends.tolist(), ends[1:].tolist(), empty.tolist()):
             yield hashes[start : start if nothing else end]
+        pa.default_memory_pool().release_unused()
 
 
 def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)], dtype=np.uint64)
 
 
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """A hash of every run of ``length`` words that depends on nothing but those words."""
-    sums = np.r_[np.uint64(0), np.cumsum(words * powers(BASE, len(words))[:-1], dtype=np.uint64)]
-    hashes = (sums[length:] - sums[:-length]) * powers(pow(BASE, -1, 2**64), len(words))[: len(words) - length + 1]
+    sums = np.r_[np.uint64(0), np.cumsum(words * powers(base, len(words))[:-1], dtype=np.uint64)]
+    hashes = (sums[length:] - sums[:-length]) * powers(pow(base, -1, 2**64), len(words))[: len(words) - length + 1]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def chosen_halves(words: np.ndarray, min_words: int) -> np.ndarray:
-    """For every window of ``min_words`` words, the smallest hash among the half windows inside it."""
-    half = (min_words + 1) // 2
-    least, covered, wanted = window_hashes(words, half), 1, min_words - half + 1
+def level_lengths(min_words: int) -> list[int]:
+    """Window lengths from the first level to the last, each at most twice the one before."""
+    lengths = [min_words]
+    while lengths[0] > SHORT_WORDS:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def chosen_parts(words: np.ndarray, length: int, min_words: int) -> np.ndarray:
+    """For every window of ``min_words`` words, the smallest hash among the windows of ``length`` words inside it."""
+    least, covered, wanted = window_hashes(words, length), 1, min_words - length + 1
     while covered < wanted:  # minima over runs that grow to twice their length or to what is wanted
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -75,35 +88,52 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
 
 
-def summarize(docs: DataFrame, min_words: int) -> DataFrame:
-    """n_words, digest of the word sequence, and the distinct chosen half windows of every row."""
+def summarize(docs: DataFrame, length: int, min_words: int) -> DataFrame:
+    """n_words, digest of the word sequence, and the distinct chosen windows of ``length`` words of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, halves = [], [], []
+            counts, digests, parts = [], [], []
             for text, words in zip(batch["text"], word_hashes(batch["text"])):
                 counts.append(len(words))
                 digests.append(hashlib.sha256(b" ".join((text.as_py() or "").encode("utf-8").split())).hexdigest())
-                halves.append(np.unique(chosen_halves(words, min_words)).view(np.int64) if len(words) >= min_words else [])
-            arrays = batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(digests), pa.array(halves, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*arrays], names=["doc_id", "text_key", "n_words", "digest", "halves"])
+                parts.append(np.unique(chosen_parts(words, length, min_words)).view(np.int64) if len(words) >= min_words else [])
+            arrays = batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(digests), pa.array(parts, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*arrays], names=["doc_id", "text_key", "n_words", "digest", "parts"])
+
+    return with_key(docs).mapInArrow(run, "doc_id long, text_key long, n_words long, digest string, parts array<long>")
+
+
+def surviving(words: np.ndarray, parts: pa.Scalar, length: int, min_words: int) -> np.ndarray:
+    """Starts of the full windows whose chosen window of ``length`` words is among ``parts``."""
+    return np.flatnonzero(np.isin(chosen_parts(words, length, min_words), np.array(parts.as_py(), np.int64).view(np.uint64)))
+
 
-    return with_key(docs).mapInArrow(run, "doc_id long, text_key long, n_words long, digest string, halves array<long>")
+def extend(docs: DataFrame, length: int, longer: int, min_words: int) -> DataFrame:
+    """Row and ``part``: the distinct chosen windows of ``longer`` words where those of ``length`` words are in ``parts``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, key, parts, words in zip(*(batch[c] for c in ("doc_id", "text_key", "parts")), word_hashes(batch["text"])):
+                found = np.unique(chosen_parts(words, longer, min_words)[surviving(words, parts, length, min_words)]).view(np.int64)
+                ids = (np.full(len(found), i.as_py(), np.int64) for i in (doc_id, key))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, found)], names=["doc_id", "text_key", "part"])
+
+    return docs.select("doc_id", "text_key", "text", "parts").mapInArrow(run, "doc_id long, text_key long, part long")
 
-def windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """hash, row and first word of each full window whose chosen half is in the row's ``halves``."""
+
+def windows(docs: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Two hashes, row and first word of each full window whose chosen window of ``length`` words is in ``parts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, key, halves, words in zip(*(batch[c] for c in ("doc_id", "text_key", "halves")), word_hashes(batch["text"])):
-                wanted = np.isin(chosen_halves(words, min_words), np.array(halves.as_py(), np.int64).view(np.uint64))
-                at = np.flatnonzero(wanted)
+            for doc_id, key, parts, words in zip(*(batch[c] for c in ("doc_id", "text_key", "parts")), word_hashes(batch["text"])):
+                at = surviving(words, parts, length, min_words)
                 ids = (np.full(len(at), i.as_py(), np.int64) for i in (doc_id, key))
-                columns = window_hashes(words, min_words)[at].view(np.int64), *ids, at.astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "doc_id", "text_key", "at"])
+                hashes = (window_hashes(words, min_words, base)[at].view(np.int64) for base in (BASE, OTHER_BASE))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*hashes, *ids, at.astype(np.int32))], names=["hash", "hash_2", "doc_id", "text_key", "at"])
 
-    return docs.select("doc_id", "text_key", "text", "halves").mapInArrow(run, "hash long, doc_id long, text_key long, at int")
+    return docs.select("doc_id", "text_key", "text", "parts").mapInArrow(run, "hash long, hash_2 long, doc_id long, text_key long, at int")
 
 
 def without_windows(text: str, starts: np.ndarray, min_words: int) -> tuple[int, str, str]:
@@ -136,9 +166,18 @@ def remove_windows(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def in_several(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that occur under more than one doc_id, with the smallest one as ``first``."""
-    return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+def with_first(rows: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """``rows`` whose key occurs under more than one doc_id, with the smallest one as ``first``.
+
+    With ``how="left"`` the others stay, too, and have no ``first``.  One key may be in very many rows.  Such keys are few,
+    so they are broadcast, and only rows with other keys are shuffled.
+    """
+    found = rows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+    found = materialize(found.where("first < last").drop("last"), "repeated-keys")
+    most = (found.agg(F.sum("rows")).first()[0] or 0) // COMMON_SHARE
+    common, others = F.broadcast(found.where(F.col("rows") > most).drop("rows")), found.where(F.col("rows") <= most).drop("rows")
+    key = list(key)
+    return rows.join(common, key).unionByName(rows.join(common, key, "left_anti").join(others, key, how))
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -151,15 +190,24 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     keep equal texts, and rows that share a doc_id take nothing from each other.
     """
     row = ["doc_id", "text_key"]
-    rows = materialize(summarize(docs, min_words), "document-words")
-    firsts = rows.where(F.col("n_words") >= min_words).groupBy("digest").agg(F.min("doc_id").alias("first"))
-    rows = rows.join(firsts, "digest", "left").withColumn("is_copy", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
-
-    halves = rows.where(~F.col("is_copy") & F.col("doc_id").isNotNull()).select(*row, F.explode("halves").alias("half"))
-    candidates = halves.join(in_several(halves, "half"), "half").groupBy(*row).agg(F.collect_set("half").alias("halves"))
-    texts = materialize(with_key(docs).where(F.length("text") >= 2 * min_words - 1).join(candidates, row), "repeat-texts")
-    found = materialize(windows(texts, min_words), "repeat-windows")
-    starts = found.join(in_several(found, "hash"), "hash").where("doc_id > first").groupBy(*row).agg(F.collect_set("at").alias("starts"))
+    length, *longer = level_lengths(min_words)
+    rows = materialize(summarize(docs, length, min_words), "document-words")
+    long, short = rows.where(F.col("n_words") >= min_words), rows.where(F.col("n_words") < min_words)
+    rows = with_first(long, "digest", how="left").unionByName(short.withColumn("first", F.lit(None).cast("long")))
+    rows = rows.withColumn("is_copy", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
+
+    parts = rows.where(~F.col("is_copy") & F.col("doc_id").isNotNull()).select(*row, F.explode("parts").alias("part"))
+    texts = with_key(docs).where(F.length("text") >= 2 * min_words - 1)
+    while True:
+        candidates = with_first(parts, "part").groupBy(*row).agg(F.collect_set("part").alias("parts"))
+        texts = materialize(texts.join(candidates, row), "repeat-texts")
+        if len(longer) < 2:
+            break
+        parts = materialize(extend(texts, length, longer[0], min_words), "repeat-parts")
+        length, *longer = longer
+        texts = texts.drop("parts")
+    found = materialize(windows(texts, length, min_words), "repeat-windows")
+    starts = with_first(found, "hash", "hash_2").where("doc_id > first").groupBy(*row).agg(F.collect_set("at").alias("starts"))
     removed = remove_windows(texts.dropDuplicates(row).join(starts, row), min_words)
 
     is_copy, nothing = F.col("is_copy"), hashlib.sha256(b"").hexdigest()
