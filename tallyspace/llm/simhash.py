@@ -176,7 +176,8 @@ def fingerprint_links(prints: DataFrame, most_bits: int, subtrie_size: int = 100
         return pa.table({"a": values[linked].view(np.int64), "b": values[roots[linked]].view(np.int64)})
 
     placed = prints.select("fingerprint").mapInArrow(spread, "pair long, subtrie long, fingerprint long")
-    return placed.groupBy("pair").applyInArrow(join, "a long, b long")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # else Spark merges them by their few bytes
+    return placed.repartition(tasks, "pair").groupBy("pair").applyInArrow(join, "a long, b long")
 
 
 def group_firsts(by_row: DataFrame, row: Column, most_bits: int) -> DataFrame:
