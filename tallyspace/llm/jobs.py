@@ -19,7 +19,7 @@ from tallyspace.session import materialize, new_work_dir
 #: Documents that score lower are of low quality.
 MIN_QUALITY = 0.3
 #: Sources that crawl broadly; all others are picked by hand.
-CRAWL_SOURCES = ("src0",)
+CRAWL_SOURCES = ("src0", "src1", "src2", "src3", "src4", "src5", "src6")
 #: Target shares below each node of the mixture, in any unit; nodes that are not listed weigh 1.
 MIXTURE_WEIGHTS = {
     ("crawl",): 0.3, ("picked",): 0.7,
@@ -66,11 +66,18 @@ def document_tokens() -> Column:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents to the target weights: which documents are taken, and in which epochs."""
+    """Mix all documents to the target weights: which documents are taken, in which epochs, and how near each source comes.
+
+    ``share`` is what the row's domain, language and source make up of the mixture's tokens, ``target`` what their weights ask for.
+    """
+    levels = mixture_levels()
     sizes = mixing.word_count(F.col("text")).alias("n_words"), document_tokens().alias("n_tokens")
     docs = materialize(read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", *sizes), "document-sizes")
-    mixed = mixing.mix(docs, mixture_levels(), MIXTURE_WEIGHTS, F.col("n_tokens"), MIXTURE_BUDGET)
-    return mixed.select("doc_id", "epoch", *(c.alias(n) for n, c in mixture_levels().items()), "n_words", "n_tokens")
+    mixed = mixing.mix(docs, levels, MIXTURE_WEIGHTS, F.col("n_tokens"), MIXTURE_BUDGET)
+    mixed = mixed.select("doc_id", "epoch", *(c.alias(n) for n, c in levels.items()), "n_words", "n_tokens")
+    shares = mixing.leaf_shares(mixed, {name: F.col(name) for name in levels}, MIXTURE_WEIGHTS, F.col("n_tokens"))
+    same_leaf = [mixed[name].eqNullSafe(shares[name]) for name in levels]
+    return mixed.join(F.broadcast(shares), same_leaf).select(mixed["*"], "share", "target")
 
 
 def document_statistics(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, quality.Model]:

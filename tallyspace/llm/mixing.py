@@ -43,8 +43,12 @@ def split_budget(budget: int, weights: Sequence[float], limits: Sequence[int]) -
 
 
 def plan_leaves(leaves: Mapping[tuple, int], budget: int, weights: Mapping[tuple, float], max_epochs: int) -> dict[tuple, int]:
-    """Tokens for each leaf.  ``leaves``: tokens by path; ``weights``: by path or its beginning, 1 if not listed."""
-    plan: dict[tuple, int] = {}
+    """Tokens for each leaf.  ``leaves``: tokens by path; ``weights``: by path or its beginning, 1 if not listed.
+
+    A leaf gets nothing if it or a node above it weighs nothing, and its tokens then count nowhere.
+    """
+    plan = dict.fromkeys(leaves, 0)
+    leaves = {path: n for path, n in leaves.items() if all(weights.get(path[: i + 1], 1.0) > 0 for i in range(len(path)))}
 
     def descend(path: tuple, below: list[tuple], share: int) -> None:
         if len(path) == len(below[0]):
@@ -63,6 +67,21 @@ def plan_leaves(leaves: Mapping[tuple, int], budget: int, weights: Mapping[tuple
     return plan
 
 
+def leaf_shares(mixed: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], tokens: Column) -> DataFrame:
+    """For each leaf of a mixture, its share of all tokens and the share that its weights alone ask for: share, target.
+
+    A leaf falls short of its target where its documents would have to be repeated too often.
+    """
+    paths = [level.cast("string").alias(name) for name, level in levels.items()]
+    rows = mixed.groupBy(*paths).agg(F.sum(tokens).alias("tokens")).collect()
+    taken = {tuple(r[:-1]): r["tokens"] for r in rows}
+    whole = 10**12
+    targets = plan_leaves(dict.fromkeys(taken, whole), whole, weights, 1)
+    total = sum(taken.values()) or 1
+    shares = [(*path, n / total, targets[path] / whole) for path, n in taken.items()]
+    return mixed.sparkSession.createDataFrame(shares, ", ".join(f"{name} string" for name in levels) + ", share double, target double")
+
+
 def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; 0 for null and empty texts."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

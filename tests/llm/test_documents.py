@@ -9,13 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyspace.llm import minhash, mixing, quality, repeats, shards, simhash
+from tallyspace.llm import jobs, minhash, mixing, quality, repeats, shards, simhash
 from tallyspace.llm.components import connected_components
 
 from .conftest import sentence
@@ -39,6 +40,23 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert mixing.plan_leaves({**leaves, ("a", "y"): 50}, 800, {}, 1) == {("a", "x"): 10, ("a", "y"): 50, ("b", "z"): 740}
 
 
+def test_budget_isnt_kept_for_leaves_without_weight():
+    leaves = {("a", "x"): 1000, ("a", "y"): 10, ("b", "z"): 1000, ("c", "z"): 1000}
+    weights = {("a", "x"): 0.0, ("c",): 0.0}
+    assert mixing.plan_leaves(leaves, 1000, weights, 1) == {("a", "x"): 0, ("a", "y"): 10, ("b", "z"): 990, ("c", "z"): 0}
+
+
+def test_domains_and_languages_reach_their_weights(spark, data_root):
+    taken = jobs.mixed_documents(spark, f"{data_root}/sf0.1").toPandas()
+    whole = taken.n_tokens.sum()
+    for level, weights in (("domain", {"crawl": 0.3, "picked": 0.7}), ("lang", {"en": 5 / 11, "de": 2 / 11, "fr": 2 / 11, "es": 2 / 11})):
+        for name, target in weights.items():
+            assert abs(taken[taken[level] == name].n_tokens.sum() / whole / target - 1) < 0.03
+    assert taken.epoch.max() <= 3
+    leaves = taken.groupby(["domain", "lang", "source"]).agg({"n_tokens": "sum", "share": "first", "target": "first"})
+    assert np.allclose(leaves.n_tokens / whole, leaves.share) and abs(leaves.target.sum() - 1) < 1e-9
+
+
 def test_mixture_takes_seeded_prefixes(spark):
     docs = spark.range(4000).selectExpr(
         "id AS doc_id", "repeat('w ', CAST(id % 50 AS INT)) AS text", "IF(id % 3 = 0, 'a', 'b') AS lang", "9 AS epochs", "'n' AS level_0"
@@ -256,6 +274,19 @@ def expected_repeats(texts: list, length: int) -> list:
     return out
 
 
+def test_levels_double_up_to_full_windows():
+    assert repeats.level_lengths(50) == [25, 50] and repeats.level_lengths(7) == [7]
+    assert repeats.level_lengths(201) == [13, 26, 51, 101, 201]
+
+
+@pytest.mark.parametrize("short_words", [1, 4, 100])
+def test_any_number_of_levels_finds_the_same_passages(spark, odd_docs, odd_texts, monkeypatch, short_words):
+    monkeypatch.setattr(repeats, "SHORT_WORDS", short_words)
+    monkeypatch.setattr(repeats, "COMMON_SHARE", 20)
+    columns = ["doc_id", "n_words", "n_removed", "kept_digest"]
+    assert sorted(map(tuple, repeats.find_repeats(odd_docs).select(columns).collect())) == expected_repeats(odd_texts, 50)
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_docs, odd_texts):
     columns = ["doc_id", "n_words", "n_removed", "kept_digest"]
     assert sorted(map(tuple, repeats.find_repeats(odd_docs).select(columns).collect())) == expected_repeats(odd_texts, 50)
