@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.operators import centers, classes, diameter, diversity, kcenter, profile, words
+from tallyspace.operators import centers, classes, diameter, diversity, kcenter, kmeans, profile, robust, words
 from tallyspace.plans import reports, tables
 from tallyspace.session import materialize, new_work_dir
 from tallyspace.sources import points as point_sources
@@ -261,6 +261,20 @@ def k_center_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumnRenamed("id", "point_id")
 
 
+def one_in_a_thousand(n: int) -> int:
+    """Points of a set that count as outliers, rounded up."""
+    return -(-n // 1000)
+
+
+def k_center_with_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = robust.k_center_with_outliers(checkpointed_points(spark, tables_dir), k=8, z=one_in_a_thousand)
+    return out.withColumnRenamed("id", "point_id")
+
+
+def k_means_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kmeans.k_means(checkpointed_points(spark, tables_dir), k=8, z=one_in_a_thousand)
+
+
 def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = kcenter.k_center_clustering(checkpointed_points(spark, tables_dir), k=8)
     return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
