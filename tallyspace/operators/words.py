@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspace.functions.text import split_words
+from tallyspace.session import materialize
 from tallyspace.sources.text import document_lines, line_words, line_words_with_position
 
 # Lines and words of the distinct files, in DuckDB, as reference SQL for tests.
@@ -68,6 +69,27 @@ WORD_STATISTICS_REPORT_SQL = (
        (SELECT CAST(sum(length(word)) // count(*) AS BIGINT) FROM (SELECT DISTINCT word FROM words)) AS avg_length,
        (SELECT sum(length(word)) / count(*) FROM (SELECT DISTINCT word FROM words)) AS avg_length_exact"""
 )
+DUCKDB_DAY_WORDS_CTE = (
+    DUCKDB_WORDS_CTE
+    + """, arrived AS (SELECT file_id, CAST(min(arrived_at) AS DATE) AS arrival_day FROM text_files GROUP BY file_id),
+dw AS (SELECT arrival_day, word, count(*) AS cnt FROM words JOIN arrived USING (file_id) GROUP BY ALL)
+"""
+)
+WORD_COUNT_BY_ARRIVAL_DAY_SQL = DUCKDB_DAY_WORDS_CTE + "SELECT arrival_day, word, cnt FROM dw"
+VOCABULARY_DRIFT_SQL = (
+    DUCKDB_DAY_WORDS_CTE
+    + """, firsts AS (SELECT word, min(arrival_day) AS first_day FROM dw GROUP BY word),
+by_day AS (SELECT arrival_day, sum(cnt) AS n_tokens, count(*) AS n_distinct_words,
+                  count(*) FILTER (WHERE first_day = arrival_day) AS n_new_words,
+                  coalesce(sum(cnt) FILTER (WHERE first_day = arrival_day), 0) AS new_tokens
+           FROM dw JOIN firsts USING (word) GROUP BY arrival_day),
+fs AS (SELECT arrival_day, count(*) AS n_files FROM arrived GROUP BY arrival_day)
+SELECT arrival_day, n_files, CAST(coalesce(n_tokens, 0) AS BIGINT) AS n_tokens, coalesce(n_distinct_words, 0) AS n_distinct_words,
+       coalesce(n_new_words, 0) AS n_new_words,
+       CAST(coalesce(sum(n_new_words) OVER (ORDER BY arrival_day), 0) AS BIGINT) AS n_vocabulary,
+       new_tokens / n_tokens AS new_token_share
+FROM fs LEFT JOIN by_day USING (arrival_day)"""
+)
 
 
 def _words(text_files: DataFrame) -> DataFrame:
@@ -212,3 +234,36 @@ def approx_heavy_hitter_words(text_files: DataFrame, phi: float = 0.001, eps: fl
         .where(F.col("t.count") >= phi * F.col("n"))
         .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("cnt_estimate"))
     )
+
+
+def first_deliveries(text_files: DataFrame) -> DataFrame:
+    """``text_files`` without later deliveries of the same file, with the UTC day of its first one as arrival_day."""
+    day = F.to_date("arrived_at")
+    first = text_files.groupBy("file_id").agg(F.min(day).alias("arrival_day"))
+    return text_files.withColumn("arrival_day", day).join(first, ["file_id", "arrival_day"])
+
+
+def word_count_by_arrival_day(text_files: DataFrame) -> DataFrame:
+    """Occurrences of each word by the day on which its file first arrived: arrival_day, word, cnt."""
+    words = line_words(document_lines(first_deliveries(text_files), "arrival_day"), "arrival_day")
+    return words.groupBy("arrival_day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def vocabulary_drift(text_files: DataFrame) -> DataFrame:
+    """How far each day's files extend the vocabulary, one row per arrival day.
+
+    arrival_day, n_files, n_tokens, n_distinct_words, n_new_words (that no earlier day has), n_vocabulary (up to and
+    including the day) and new_token_share (share of the day's tokens that are such words, null without tokens).  A word's first
+    day comes with its count on that day, so new words and their tokens take one pass over the daily counts.
+    """
+    counts = materialize(word_count_by_arrival_day(text_files), "daily-word-counts")
+    by_day = counts.groupBy("arrival_day").agg(F.sum("cnt").alias("n_tokens"), F.count("*").alias("n_distinct_words"))
+    firsts = counts.groupBy("word").agg(F.min(F.struct("arrival_day", "cnt")).alias("first"))
+    new = firsts.groupBy("first.arrival_day").agg(F.count("*").alias("n_new_words"), F.sum("first.cnt").alias("new_tokens"))
+    files = text_files.groupBy("file_id").agg(F.min(F.to_date("arrived_at")).alias("arrival_day"))
+    days = files.groupBy("arrival_day").agg(F.count("*").alias("n_files"))
+    days = days.join(by_day, "arrival_day", "left").join(new, "arrival_day", "left").fillna(0)
+    upto = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    share = F.when(F.col("n_tokens") > 0, F.col("new_tokens") / F.col("n_tokens"))
+    vocabulary = F.sum("n_new_words").over(upto)
+    return days.select("arrival_day", "n_files", "n_tokens", "n_distinct_words", "n_new_words", vocabulary.alias("n_vocabulary"), share.alias("new_token_share"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import centers, classes, diameter, diversity, kcenter, kmeans, profile, robust, words
-from tallyspace.plans import reports, tables
+from tallyspace.plans import coresets, reports, tables
 from tallyspace.session import materialize, new_work_dir
 from tallyspace.sources import points as point_sources
 from tallyspace.sources import records as record_sources
@@ -101,6 +101,14 @@ def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame
     return words.approx_heavy_hitter_words(text_files(spark, tables_dir), phi=0.001, eps=0.0001)
 
 
+def word_count_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_count_by_arrival_day(text_files(spark, tables_dir))
+
+
+def vocabulary_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.vocabulary_drift(text_files(spark, tables_dir))
+
+
 # Class frequencies -------------------------------------------------------------
 
 
@@ -370,3 +378,9 @@ def upsert_record_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.incremental_word_count_merge(text_files(spark, tables_dir), new_work_dir(spark, "word-counts"))
+
+
+def incremental_diversity_coreset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = point_vectors(spark, tables_dir)
+    out = coresets.incremental_diversity_coreset(points, new_work_dir(spark, "daily-coresets"), k=8)
+    return out.withColumnRenamed("id", "point_id")

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.session import path_exists
-from tallyspace.sources.points import quarantine_bad_points, read_points
-from tallyspace.sources.records import quarantine_bad_records, valid_records
+from tallyspace.sources.folders import list_files, read_lines
+from tallyspace.sources.points import parse_distinct_point_lines, quarantine_bad_points, read_points
+from tallyspace.sources.records import parse_record_lines, quarantine_bad_records, valid_records
 from tallyspace.sources.text import document_lines, line_words
 
 RECORDS_COLUMNS = ["id", "label", "line_id", "written_at"]
@@ -66,6 +68,38 @@ def load_point_vectors_table(point_lines: DataFrame, table_path: str, quarantine
     return spark.read.schema(schema).parquet(table_path).select("id", "dataset", "v", "source_file", "line_no")
 
 
+def load_plain_text_folders(spark: SparkSession, folders: Mapping[str, str], table_root: str) -> DataFrame:
+    """Load plain text files into typed tables below ``table_root``, and count what each file held.
+
+    ``folders`` names the folder of ``documents``, of ``records`` ("<id> <class>" lines) and of ``points`` (coordinate
+    lines, in one folder per point set).  Every line counts, repeated text included.  Writes documents (file, line_id,
+    text), records (file, line_id, id, label), points (file, line_id, dataset, v) and quarantine (kind, file, line_id,
+    line, reason).  Returns kind, file, n_lines and n_valid for every file, empty ones too.  A missing folder raises an error
+    before anything is written.
+    """
+    files = {kind: list_files(spark, folder) for kind, folder in folders.items()}
+    lines = {kind: read_lines(spark, folder) for kind, folder in folders.items()}
+    points = lines["points"].withColumn("dataset", F.substring_index("file", "/", 1))
+    parsed = {
+        "documents": lines["documents"].select("file", "line_id", F.col("line").alias("text"), "line", F.lit(None).cast("string").alias("reason")),
+        "records": parse_record_lines(lines["records"], "file"),
+        "points": parse_distinct_point_lines(points, "file"),
+    }
+    columns = {"documents": ["text"], "records": ["id", "label"], "points": ["dataset", "v"]}
+    quarantine, report = os.path.join(table_root, "quarantine"), None
+    for kind, rows in parsed.items():
+        path = os.path.join(table_root, kind)
+        rows.where(F.col("reason").isNull()).select("file", "line_id", *columns[kind]).write.mode("overwrite").parquet(path)
+        bad = rows.where(F.col("reason").isNotNull()).select(F.lit(kind).alias("kind"), "file", "line_id", "line", "reason")
+        bad.write.mode("overwrite" if report is None else "append").parquet(quarantine)
+        found = spark.read.parquet(path).select("file", F.lit(1).alias("valid"))
+        found = found.unionByName(spark.read.parquet(quarantine).where(F.col("kind") == kind).select("file", F.lit(0).alias("valid")))
+        counts = found.groupBy("file").agg(F.count("*").alias("n_lines"), F.sum("valid").alias("n_valid"))
+        counted = files[kind].join(counts, "file", "left").select(F.lit(kind).alias("kind"), "file", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_valid")))
+        report = counted if report is None else report.unionByName(counted)
+    return report
+
+
 def _lines_per_day(label_lines: DataFrame) -> dict:
     """Number of distinct lines by calendar day (UTC) of arrived_at, in order: one small row per day."""
     days = label_lines.groupBy(F.to_date("arrived_at").alias("day")).agg(F.count_distinct("line_id").alias("n"))

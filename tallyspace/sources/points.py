@@ -65,7 +65,12 @@ def parse_point_lines(point_lines: DataFrame, *keep: str) -> DataFrame:
     Columns: line_id, dataset, [keep...], line, v (array<double>, null unless
     valid), dimension, reason (null for valid lines).
     """
-    lines = point_lines.select("line_id", "dataset", *keep, "line").distinct()
+    return parse_distinct_point_lines(point_lines.select("line_id", "dataset", *keep, "line").distinct(), *keep)
+
+
+def parse_distinct_point_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Parse coordinate lines of which each row counts (see :func:`parse_point_lines`)."""
+    point_lines = lines
     text = drop_trailing_cr("line")
     stripped = F.regexp_replace(text, r",+\z", "")
     tokens = F.when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>")).otherwise(
