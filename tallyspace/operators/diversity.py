@@ -73,7 +73,7 @@ def greedy_diverse_subset(
     points: DataFrame,
     k: int = 8,
     group_cols: Sequence[str] = ("dataset",),
-    block_size: int = tiles.DEFAULT_BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Greedy farthest pairs per group: group..., rank, id.
 
@@ -212,8 +212,8 @@ def diversity_quality_comparison(
     for r in rows:
         two_round.setdefault(tuple(r[:n]), []).append(r[n + 2])
     full_picks = greedy_diverse_subset(points, k, group_cols)
-    # At most k rows per group, built on the driver.
-    full_rows = points.join(F.broadcast(full_picks), group_cols + ["id"]).select(*group_cols, "v").collect()
+    side = F.broadcast(full_picks) if full_picks.count() <= BROADCAST_CENTER_ROWS else full_picks
+    full_rows = points.join(side, group_cols + ["id"]).select(*group_cols, "v").collect()
     full: dict[tuple, list] = {}
     for r in full_rows:
         full.setdefault(tuple(r[c] for c in group_cols), []).append(r["v"])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspace.operators.centers import nearest_center, pack_centers
+from tallyspace.operators.centers import attach_centers, nearest_center, pack_centers
 from tallyspace.functions.shipping import ship_by_value
 from tallyspace.operators.tiles import arrow_matrix, by_group, per_partition, sq_distances_to
 
@@ -328,9 +328,7 @@ def radius_to_centers(points: DataFrame, picks: DataFrame, group_cols: Sequence[
     """Per group: radius, the largest distance from a point to its nearest pick."""
     group_cols = list(group_cols)
     packed = pack_centers(picks.withColumnRenamed("id", "center_id"), group_cols)
-    # Picks hold at most k rows per group and were built on the driver.
-    side = F.broadcast(packed)
-    near = points.join(side, group_cols).select(*group_cols, nearest_center().getField("d2").alias("d2"))
+    near = attach_centers(points, packed, group_cols, picks.count()).select(*group_cols, nearest_center().getField("d2").alias("d2"))
     return near.groupBy(*group_cols).agg(F.sqrt(F.max("d2")).alias("radius"))
 
 
@@ -339,8 +337,7 @@ def assign_to_picks(points: DataFrame, picks: DataFrame, group_cols: Sequence[st
     (ties to the earliest-picked).  Columns: id, group..., center_id, rank, distance."""
     group_cols = list(group_cols)
     packed = pack_centers(picks.withColumnRenamed("id", "center_id"), group_cols)
-    # Picks hold at most k rows per group and were built on the driver.
-    joined = points.join(F.broadcast(packed), group_cols)
+    joined = attach_centers(points, packed, group_cols, picks.count())
     own = F.filter("centers", lambda c: c["center_id"] == F.col("id"))
     chosen = F.when(F.size(own) > 0, F.struct(F.lit(0.0).alias("d2"), own[0]["rank"].alias("rank"), own[0]["center_id"].alias("center_id"))).otherwise(nearest_center())
     out = joined.select("id", *group_cols, chosen.alias("_c"))

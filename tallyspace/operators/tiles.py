@@ -1,12 +1,11 @@
 """All-pairs work over point sets, split into bounded tiles.
 
-Points of each group (point set) are hashed into ``nb = ceil(n / block_size)``
-blocks.  Every point is sent to the ``nb`` tiles ``(min(b, j), max(b, j))`` its
+Points of each group (point set) are hashed into ``nb`` blocks: as few as tasks can hold, but enough to keep all cores busy.  Every point is sent to the ``nb`` tiles ``(min(b, j), max(b, j))`` its
 block ``b`` takes part in, and a NumPy kernel reduces each tile to a few rows.
 A tile holds at most two blocks, so no task ever holds a whole point set, and a
 large point set simply yields more tiles for Spark to spread.  The data moved is
 ``n * nb`` point copies, the least an exact all-pairs computation needs with
-bounded memory per task.
+bounded memory per task.  Kernels work through a tile in slices, so blocks can be large.
 
 Kernels add squared coordinate differences in coordinate order, like
 :func:`tallyspace.functions.vectors.sqdist`, so tile results and JVM-side
@@ -15,6 +14,7 @@ distances agree to the last bit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from tallyspace.functions.joins import per_group_side
 from tallyspace.functions.shipping import ship_by_value
 
-DEFAULT_BLOCK_SIZE = 1024
+#: Points in a block: at most ``LARGE_BLOCK``, and fewer, down to ``SMALL_BLOCK``, where a group would have too few tiles.
+SMALL_BLOCK, LARGE_BLOCK = 1024, 16_384
+#: Distances that a kernel holds at once.
+SLICE_CELLS = 4_000_000
 
 
 def sq_distances(xa: np.ndarray, xb: np.ndarray) -> np.ndarray:
@@ -130,12 +133,22 @@ def by_group(rows, group_cols) -> dict:
     return {tuple(r[c] for c in group_cols): r for r in rows}
 
 
-def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int) -> DataFrame:
-    """Per group: n (points) and nb (blocks of about block_size points)."""
+def block_counts(points: DataFrame, group_cols: Sequence[str], block_size: int | None = None) -> DataFrame:
+    """Per group: n (points) and nb (blocks, of about ``block_size`` points if that is given)."""
     counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        *group_cols, "n", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int").alias("nb")
-    )
+    if block_size:
+        blocks = F.ceil(F.col("n") / F.lit(block_size))
+    else:  # nb blocks make about nb * nb / 2 tiles; aim at four for each task
+        enough = math.ceil(math.sqrt(8 * compute_partitions(points)))
+        blocks = F.greatest(F.ceil(F.col("n") / LARGE_BLOCK), F.least(F.ceil(F.col("n") / SMALL_BLOCK), F.lit(enough)))
+    return counts.select(*group_cols, "n", F.greatest(F.lit(1), blocks).cast("int").alias("nb"))
+
+
+def slices(xa: np.ndarray, xb: np.ndarray):
+    """Squared distances from a few rows of ``xa`` at a time to all of ``xb``, with the first row's place."""
+    step = max(1, SLICE_CELLS // max(1, len(xb)))
+    for at in range(0, len(xa), step):
+        yield at, sq_distances(xa[at : at + step], xb)
 
 
 def tiled(
@@ -143,7 +156,7 @@ def tiled(
     group_cols: Sequence[str],
     kernel: Callable,
     schema: str,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on every tile of every group of ``points`` (group..., id, v).
 
@@ -181,16 +194,18 @@ def farthest_pair_kernel(group_cols: Sequence[str]):
         ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
         if len(ids_a) == 0 or len(ids_b) == 0 or (diagonal and len(ids_a) < 2):
             return _result(key, group_cols, {c: [] for c in names}, names)
-        d = sq_distances(xa, xb)
-        if diagonal:
-            d[np.tril_indices(len(ids_a))] = -np.inf
-        best = d.max()
-        rows, cols_idx = np.nonzero(d == best)
-        first = np.minimum(ids_a[rows], ids_b[cols_idx])
-        second = np.maximum(ids_a[rows], ids_b[cols_idx])
-        pick = np.lexsort((second, first))[0]
-        out = {"d2": [float(best)], "id_a": [int(first[pick])], "id_b": [int(second[pick])]}
-        return _result(key, group_cols, out, names)
+        found = []
+        for at, d in slices(xa, xb):
+            if diagonal:  # each pair once, and no point with itself
+                d[np.arange(len(d))[:, None] + at >= np.arange(len(xb))] = -np.inf
+            best = d.max()
+            rows, cols_idx = np.nonzero(d == best)
+            first = np.minimum(ids_a[at + rows], ids_b[cols_idx])
+            second = np.maximum(ids_a[at + rows], ids_b[cols_idx])
+            pick = np.lexsort((second, first))[0]
+            found.append((-float(best), int(first[pick]), int(second[pick])))
+        best, first, second = min(found)
+        return _result(key, group_cols, {"d2": [-best], "id_a": [first], "id_b": [second]}, names)
 
     return kernel
 
@@ -202,12 +217,11 @@ def distance_sum_kernel(group_cols: Sequence[str]):
 
     def kernel(key, table):
         ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
-        if diagonal:
-            m = len(ids_a)
-            d = np.sqrt(sq_distances(xa, xa)[np.triu_indices(m, 1)]) if m >= 2 else np.zeros(0)
-        else:
-            d = np.sqrt(sq_distances(xa, xb)).ravel() if len(ids_a) and len(ids_b) else np.zeros(0)
-        return _result(key, group_cols, {"sum_distance": [float(np.sum(d))], "n_pairs": [int(d.size)]}, names)
+        total = sum(float(np.sqrt(d).sum()) for _, d in slices(xa, xb)) if len(ids_b) else 0.0
+        pairs = len(ids_a) * len(ids_b)
+        if diagonal:  # both directions of each pair are in the sum, and points with themselves at distance 0
+            total, pairs = total / 2, len(ids_a) * (len(ids_a) - 1) // 2
+        return _result(key, group_cols, {"sum_distance": [total], "n_pairs": [pairs]}, names)
 
     return kernel
 
@@ -232,6 +246,18 @@ def _top_partners(d: np.ndarray, other_ids: np.ndarray, k: int):
     return r[keep], c[keep]
 
 
+def _top_partners_of_all(xa: np.ndarray, xb: np.ndarray, ids_b: np.ndarray, k: int, diagonal: bool):
+    """Per row of ``xa``, its k farthest partners in ``xb``: (row index, index in ``xb``) arrays."""
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+    for at, d in slices(xa, xb) if len(xb) else ():
+        if diagonal:
+            own = np.arange(len(d))
+            d[own, own + at] = -np.inf
+        r, c = _top_partners(d, ids_b, k)
+        found.append((r + at, c))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def top_partners_kernel(group_cols: Sequence[str], k: int):
     """Tile kernel: the tile's pairs that a greedy choice of k points by farthest pairs can pick.
 
@@ -245,16 +271,16 @@ def top_partners_kernel(group_cols: Sequence[str], k: int):
 
     def kernel(key, table):
         ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
-        d = sq_distances(xa, xb) if len(ids_a) and len(ids_b) else np.zeros((len(ids_a), len(ids_b)))
-        if diagonal:
-            np.fill_diagonal(d, -np.inf)
-        r, c = _top_partners(d, ids_b, k)
-        back_c, back_r = (c, r) if diagonal else _top_partners(d.T, ids_a, k)
+        r, c = _top_partners_of_all(xa, xb, ids_b, k, diagonal)
+        back_c, back_r = (c, r) if diagonal else _top_partners_of_all(xb, xa, ids_a, k, diagonal)
         if diagonal:
             r, c, back_r, back_c = r[r < c], c[r < c], back_r[back_r < back_c], back_c[back_r < back_c]
         mutual = np.intersect1d(r * len(ids_b) + c, back_r * len(ids_b) + back_c)
         r, c = np.divmod(mutual, max(1, len(ids_b)))
-        a, b, d2 = ids_a[r], ids_b[c], d[r, c]
+        d2 = np.zeros(len(r))
+        for j in range(xa.shape[1]):
+            d2 += (xa[r, j] - xb[c, j]) * (xa[r, j] - xb[c, j])
+        a, b = ids_a[r], ids_b[c]
         first = np.lexsort((np.maximum(a, b), np.minimum(a, b), -d2))[: k * k + k]
         a, b, d2 = a[first], b[first], d2[first]
         return _result(key, group_cols, {"id": np.r_[a, b], "other": np.r_[b, a], "d2": np.r_[d2, d2]}, names)

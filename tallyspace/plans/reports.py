@@ -94,7 +94,9 @@ def class_frequency_report(label_lines: DataFrame, k: int = 4) -> ClassFrequency
     id mod k; ``invalid_lines`` lists rejected lines with their reason.
     """
     _check_k(k)
-    counts = classes.class_counts_partitioned(label_lines, k)
+    by_bucket = materialize(classes.bucket_class_counts(label_lines, k), "bucket-class-counts")  # k rows per class
+    counts = by_bucket.groupBy("label").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    parts = by_bucket.groupBy("bucket").agg(F.sum("cnt").alias("n"))
     top = counts.orderBy(F.col("cnt").desc(), F.col("label").asc()).limit(1).select(
         "label", F.lit(True).alias("is_most_frequent")
     )
@@ -104,7 +106,7 @@ def class_frequency_report(label_lines: DataFrame, k: int = 4) -> ClassFrequency
     )
     return ClassFrequencyReport(
         counts=marked,
-        max_partition_size=classes.max_partition_size(label_lines, k),
+        max_partition_size=parts.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("max_partition_size")),
         invalid_lines=quarantine_bad_records(label_lines),
     )
 
