@@ -27,8 +27,9 @@ def _as_arrays(rows, name):
     return np.array([s[0] for s in sel], dtype=np.int64), np.array([s[1] for s in sel])
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_small_tiles_match_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "slice_cells"), [(1, 4_000_000), (2, 4_000_000), (3, 7)])
+def test_small_tiles_match_brute_force(spark, monkeypatch, seed, slice_cells):
+    monkeypatch.setattr(tiles, "SLICE_CELLS", slice_cells)  # small: several slices in each tile
     rows = _random_sets(seed)
     pts = spark.createDataFrame(rows, POINTS_SCHEMA).repartition(3)
     schema = "dataset string, d2 double, id_a bigint, id_b bigint"
