@@ -10,7 +10,8 @@ and fewer than k points are picked before it.  So the sweep only needs pairs
 that are in the top-k partner lists of both of their ends, and only the first
 k*k + k of those, since every skipped pair touches one of the < k picked
 points and each point has at most k such pairs.  Spark computes the partner
-lists in tiles; the driver sweeps at most k*k + k pairs per point set.
+lists in tiles, leaving out pairs that are too near to be picked (see
+:mod:`tallyspace.operators.cells`); the driver sweeps at most k*k + k pairs per point set.
 
 The two-round algorithm first takes a coreset (farthest-first traversal in each
 of L parts), then runs the greedy matching on the union of the parts' picks.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspace.operators import tiles
+from tallyspace.operators import cells, tiles
 from tallyspace.operators import local
 from tallyspace.operators.centers import BROADCAST_CENTER_ROWS
 from tallyspace.operators.kcenter import parts_by_id, picks_by_group, farthest_first, farthest_first_states
@@ -114,9 +115,8 @@ def greedy_diverse_subset(
     for r in sorted(low_rows, key=lambda r: r["id"]):
         lowest.setdefault(tuple(r[c] for c in group_cols), []).append(int(r["id"]))
     group_ddl = ", ".join(f"{c} {pts.schema[c].dataType.simpleString()}" for c in group_cols)
-    partners = tiles.tiled(
-        pts, group_cols, tiles.top_partners_kernel(group_cols, k), f"{group_ddl}, id bigint, other bigint, d2 double", block_size
-    )
+    schema = f"{group_ddl}, id bigint, other bigint, d2 double"
+    partners = cells.far_tiles(pts, group_cols, tiles.top_partners_kernel(group_cols, k), schema, max(1, k // 2), block_size)
     per_point = Window.partitionBy(*group_cols, "id").orderBy(F.col("d2").desc(), F.col("other").asc())
     top = partners.select("*", F.row_number().over(per_point).alias("_r")).where(F.col("_r") <= k)
     mutual = (

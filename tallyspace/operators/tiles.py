@@ -272,7 +272,7 @@ def top_partners_kernel(group_cols: Sequence[str], k: int):
     def kernel(key, table):
         ids_a, xa, ids_b, xb, diagonal = tile_sides(key, table)
         r, c = _top_partners_of_all(xa, xb, ids_b, k, diagonal)
-        back_c, back_r = (c, r) if diagonal else _top_partners_of_all(xb, xa, ids_a, k, diagonal)
+        back_c, back_r = (r, c) if diagonal else _top_partners_of_all(xb, xa, ids_a, k, diagonal)
         if diagonal:
             r, c, back_r, back_c = r[r < c], c[r < c], back_r[back_r < back_c], back_c[back_r < back_c]
         mutual = np.intersect1d(r * len(ids_b) + c, back_r * len(ids_b) + back_c)
