@@ -104,6 +104,14 @@ SELECT before AS from_label, label AS to_label, count(*) AS n_changes, count(DIS
 FROM steps WHERE before <> label GROUP BY ALL"""
 )
 
+LABEL_HISTORY_SQL = (
+    DUCKDB_RECORDS_CTE
+    + """, told AS (SELECT id, written_at, arg_max(label, line_id) AS label FROM records GROUP BY id, written_at),
+steps AS (SELECT *, lag(label) OVER (PARTITION BY id ORDER BY written_at) AS before FROM told)
+SELECT id, label, written_at AS valid_from, lead(written_at) OVER (PARTITION BY id ORDER BY written_at) AS valid_to
+FROM steps WHERE before IS DISTINCT FROM label"""
+)
+
 
 def _count(name: str = "cnt"):
     return F.count(F.lit(1)).alias(name)
@@ -264,3 +272,28 @@ def label_correction_flows(label_lines: DataFrame) -> DataFrame:
     changes = steps.select("id", "label", "before").union(across).where(F.col("before") != F.col("label"))
     per_id = changes.groupBy(F.col("before").alias("from_label"), F.col("label").alias("to_label"), "id").agg(_count("n"))
     return per_id.groupBy("from_label", "to_label").agg(F.sum("n").alias("n_changes"), _count("n_ids"))
+
+
+def label_history(label_lines: DataFrame) -> DataFrame:
+    """Periods in which a record kept its label: id, label, valid_from, valid_to (null for the current one).
+
+    Of a record's lines with the same ``written_at`` only the one with the largest ``line_id`` counts.  Lines, and then the starts of
+    periods, follow each other within each day first.  Across days only one row for each record and day is compared, so that a
+    record with very many lines is not sorted in one task.
+    """
+    told = valid_records(label_lines, "written_at").groupBy("id", "written_at").agg(F.max_by("label", "line_id").alias("label"))
+    in_day, by_day = Window.partitionBy("id", "day").orderBy("written_at"), Window.partitionBy("id").orderBy("day")
+    told = told.withColumn("day", F.to_date("written_at"))
+    changes = told.withColumn("before", F.lag("label").over(in_day)).where(F.col("before") != F.col("label")).select("id", "day", "label", "written_at")
+    days = told.groupBy("id", "day").agg(
+        F.min_by("label", "written_at").alias("label"), F.min("written_at").alias("written_at"), F.max_by("label", "written_at").alias("last")
+    )
+    firsts = days.withColumn("before", F.lag("last").over(by_day)).where(~F.col("before").eqNullSafe(F.col("label")))
+    starts = changes.unionByName(firsts.select(*changes.columns))
+    closed = starts.withColumn("valid_to", F.lead("written_at").over(in_day)).where(F.col("valid_to").isNotNull())
+    ends = starts.groupBy("id", "day").agg(
+        F.max_by("label", "written_at").alias("label"), F.max("written_at").alias("written_at"), F.min("written_at").alias("first")
+    )
+    ends = ends.withColumn("valid_to", F.lead("first").over(by_day))
+    periods = closed.unionByName(ends.select(*closed.columns))
+    return periods.select("id", "label", F.col("written_at").alias("valid_from"), "valid_to")

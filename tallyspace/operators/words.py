@@ -11,13 +11,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspace.functions.joins import broadcast_if
+from tallyspace.functions.shipping import ship_by_value
 from tallyspace.functions.text import split_words
 from tallyspace.session import materialize
 from tallyspace.sources.text import document_lines, line_words, line_words_with_position
 
+#: Largest number of frequent words that is broadcast to every task.
+BROADCAST_WORDS = 100_000
+
 # Lines and words of the distinct files, in DuckDB, as reference SQL for tests.
 DUCKDB_WORDS_CTE = """
 WITH f AS (SELECT DISTINCT file_id, body FROM text_files),
@@ -91,6 +98,26 @@ SELECT arrival_day, n_files, CAST(coalesce(n_tokens, 0) AS BIGINT) AS n_tokens,
 FROM fs LEFT JOIN by_day USING (arrival_day)"""
 )
 
+FILE_KEYWORDS_SQL = (
+    DUCKDB_WORDS_CTE
+    + """, counts AS (SELECT file_id, word, count(*) AS cnt FROM words GROUP BY ALL),
+spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+weighed AS (SELECT *, cnt * ln((SELECT count(*) FROM f) / n_files) AS weight FROM counts JOIN spread USING (word)
+            WHERE n_files < (SELECT count(*) FROM f))
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(weight, 9) DESC, word) AS INTEGER) AS rank,
+       word, cnt, n_files, weight FROM weighed QUALIFY rank <= 10"""
+)
+WORD_ASSOCIATIONS_SQL = (
+    DUCKDB_WORDS_CTE
+    + """, held AS (SELECT DISTINCT file_id, line_no, word FROM words),
+docs AS (SELECT count(*) AS n FROM lines),
+frequent AS (SELECT word, count(*) AS n_docs FROM held GROUP BY word HAVING 500 * count(*) >= (SELECT n FROM docs)),
+kept AS (SELECT * FROM held JOIN frequent USING (word)),
+pairs AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS n_docs, a.n_docs AS n_docs_a, b.n_docs AS n_docs_b
+          FROM kept a JOIN kept b ON a.file_id = b.file_id AND a.line_no = b.line_no AND a.word < b.word GROUP BY ALL)
+SELECT pairs.*, n_docs * n / (n_docs_a * n_docs_b) AS lift FROM pairs CROSS JOIN docs WHERE 500 * n_docs >= n"""
+)
+
 
 def _words(text_files: DataFrame) -> DataFrame:
     return line_words(document_lines(text_files))
@@ -267,3 +294,63 @@ def vocabulary_drift(text_files: DataFrame) -> DataFrame:
     share = F.when(F.col("n_tokens") > 0, F.col("new_tokens") / F.col("n_tokens"))
     vocabulary = F.sum("n_new_words").over(upto)
     return days.select("arrival_day", "n_files", "n_tokens", "n_distinct_words", "n_new_words", vocabulary.alias("n_vocabulary"), share.alias("new_token_share"))
+
+
+def simplest_power(a: int, b: int) -> tuple[int, int, int]:
+    """``a / b`` as ``(p / q) ** e`` with the largest whole ``e``: p, q, e."""
+    common = math.gcd(a, b)
+    a, b = a // common, b // common
+    for e in range(max(a, b).bit_length(), 1, -1):
+        p, q = round(a ** (1 / e)), round(b ** (1 / e))
+        if p**e == a and q**e == b:
+            return p, q, e
+    return a, b, 1
+
+
+def file_keywords(text_files: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that set each file apart most: file_id, rank, word, cnt, n_files, weight.
+
+    A word weighs cnt * ln(files / files that have it); words that all files have are left out, and ties go to the word that sorts
+    first.  Equal weights can come from different counts, as 2 * ln 2 and ln 4 do.  Logarithms are taken of the ratio's simplest root,
+    so that these are equal after rounding, too.
+    """
+    counts = line_words(document_lines(text_files), "file_id").groupBy("file_id", "word").agg(F.count("*").alias("cnt"))
+    counts = materialize(counts, "words-by-file")
+    n = text_files.select("file_id").distinct().count()
+
+    def root_log(n_files: pd.Series) -> pd.DataFrame:
+        values, places = np.unique(n_files.to_numpy(), return_inverse=True)
+        roots = [simplest_power(n, int(v)) for v in values]
+        return pd.DataFrame({"times": [e for _, _, e in roots], "log": [math.log(p / q) for p, q, _ in roots]}).iloc[places]
+
+    root = F.pandas_udf(root_log, "times long, log double")
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") < n).withColumn("root", root("n_files"))
+    weight = (F.col("cnt") * F.col("root.times")) * F.col("root.log")
+    weighed = counts.join(spread, "word").select("file_id", "word", "cnt", "n_files", weight.alias("weight"))
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy(F.desc("weight"), "word"))
+    return weighed.withColumn("rank", rank).where(F.col("rank") <= k).select("file_id", "rank", "word", "cnt", "n_files", "weight")
+
+
+def word_associations(text_files: DataFrame, one_in: int = 500) -> DataFrame:
+    """Pairs of words that at least one line in ``one_in`` holds together, with how far they exceed chance.
+
+    word_a, word_b (word_a sorts first), n_docs (lines with both), n_docs_a, n_docs_b and lift (n_docs * lines / (n_docs_a *
+    n_docs_b)).  Both words of such a pair are that frequent themselves, so all others are dropped before pairs are
+    made; frequent words are at most ``one_in`` times as many as the words of an average line.
+    """
+    lines = document_lines(text_files)
+    n = lines.count()
+    held = lines.select("file_id", "line_no", F.explode(F.array_distinct(split_words("text"))).alias("word"))
+    frequent = materialize(held.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") * one_in >= n), "frequent-words")
+    kept = held.join(broadcast_if(frequent, frequent.count() <= BROADCAST_WORDS), "word")
+    by_line = kept.groupBy("file_id", "line_no").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
+    firsts = by_line.select("words", F.posexplode("words").alias("at", "a")).where(F.col("at") < F.size("words") - 1)
+    pairs = firsts.select("a", F.explode(F.slice("words", F.col("at") + 2, F.size("words"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") * one_in >= n)
+    lift = F.col("n_docs").cast("double") * n / (F.col("a.n").cast("double") * F.col("b.n"))
+    return counts.select(
+        F.col("a.word").alias("word_a"), F.col("b.word").alias("word_b"), "n_docs", F.col("a.n").alias("n_docs_a"), F.col("b.n").alias("n_docs_b"), lift.alias("lift")
+    )
+
+
+ship_by_value(__name__)

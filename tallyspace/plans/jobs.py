@@ -109,6 +109,14 @@ def vocabulary_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.vocabulary_drift(text_files(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.file_keywords(text_files(spark, tables_dir), k=10)
+
+
+def word_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_associations(text_files(spark, tables_dir), one_in=500)
+
+
 # Class frequencies -------------------------------------------------------------
 
 
@@ -165,6 +173,11 @@ def label_correction_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.label_correction_flows(label_lines(spark, tables_dir))
 
 
+def record_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history table of this run, and return it as stored."""
+    return materialize(classes.label_history(label_lines(spark, tables_dir)), "label-history")
+
+
 def bucket_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.bucket_load(label_lines(spark, tables_dir), ks=(2, 4, 8, 16))
 
@@ -283,6 +296,10 @@ def k_means_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.k_means(checkpointed_points(spark, tables_dir), k=8, z=one_in_a_thousand)
 
 
+def k_means_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kmeans.choose_k(checkpointed_points(spark, tables_dir), ks=(4, 8, 12, 16), z=one_in_a_thousand)
+
+
 def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = kcenter.k_center_clustering(checkpointed_points(spark, tables_dir), k=8)
     return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
