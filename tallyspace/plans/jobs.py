@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.operators import centers, classes, diameter, diversity, kcenter, kmeans, profile, robust, words
+from tallyspace.operators import centers, classes, diameter, diversity, kcenter, kmeans, neighbors, profile, robust, words
 from tallyspace.plans import coresets, reports, tables
 from tallyspace.session import materialize, new_work_dir
 from tallyspace.sources import points as point_sources
@@ -300,6 +300,11 @@ def k_means_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.choose_k(checkpointed_points(spark, tables_dir), ks=(4, 8, 12, 16), z=one_in_a_thousand)
 
 
+def neighbor_distance_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = neighbors.isolated_points(checkpointed_points(spark, tables_dir), m=10, z=one_in_a_thousand)
+    return out.withColumnRenamed("id", "point_id")
+
+
 def k_center_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = kcenter.k_center_clustering(checkpointed_points(spark, tables_dir), k=8)
     return out.select(F.col("id").alias("point_id"), "dataset", "center_id", "distance")
