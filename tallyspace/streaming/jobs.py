@@ -1,8 +1,7 @@
 """Streaming word counts, class counts, hourly class counts and center assignment.
 
 Copies are recognized however late they arrive, and no row is too old to count, so the state keeps one
-entry for each file or line seen.  A session for large streams therefore keeps state in RocksDB, as
-:func:`tallyspace.session.build_session` does.
+entry for each file or line seen.  Streams therefore keep their state in RocksDB, whatever the session's setting.
 """
 
 from __future__ import annotations
@@ -16,22 +15,33 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspace.functions.text import split_words
 from tallyspace.operators.centers import BROADCAST_CENTER_ROWS, nearest_center, pack_centers
 from tallyspace.functions.vectors import is_finite
+from tallyspace.session import ROCKSDB_STATE
 from tallyspace.sources.points import POINT_VECTORS_SCHEMA
 from tallyspace.sources.records import LABEL_LINES_SCHEMA, parse_record_lines
 from tallyspace.sources.text import TEXT_FILES_SCHEMA, explode_lines
 
-def read_landing(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
+#: Bytes of landed files that one batch takes.  Every batch commits the state of all partitions, so many small files share one.
+BATCH_BYTES = 1 << 30
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def read_landing(spark: SparkSession, source_dir: str, schema: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream over the Parquet files landing in ``source_dir``, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
 
 
-def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
+    try:
+        return writer.start()  # the stream keeps the settings of this moment
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
 
 
 def _changelog_writer(table_dir: str):
@@ -63,7 +73,7 @@ def start_word_count(
     words = explode_lines(unique).select(F.explode(split_words("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(table_dir))
-    return _start(writer, checkpoint_dir, available_now)
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def read_latest_counts(spark: SparkSession, table_dir: str, keys: list[str], value: str = "cnt") -> DataFrame:
@@ -106,7 +116,7 @@ def start_class_count(
             batch.unpersist()
 
     writer = parsed.writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint_dir, available_now)
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def read_class_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -134,7 +144,7 @@ def start_hourly_class_count(
     hourly = parsed.groupBy(F.window("written_at", "1 hour").alias("w"), "label").agg(F.count(F.lit(1)).alias("cnt"))
     out = hourly.select(F.col("w.start").alias("hour_start"), "label", "cnt")
     writer = out.writeStream.outputMode("update").foreachBatch(_changelog_writer(table_dir))
-    return _start(writer, checkpoint_dir, available_now)
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def start_center_assignment(
@@ -168,4 +178,4 @@ def start_center_assignment(
     near = joined.where(valid).select("point_id", "dataset", nearest_center("coords").alias("_c"))
     out = near.select("point_id", "dataset", F.col("_c.center_id").alias("center_id"), F.sqrt("_c.d2").alias("distance"))
     writer = out.writeStream.outputMode("append").format("parquet").option("path", table_dir)
-    return _start(writer, checkpoint_dir, available_now)
+    return _start(spark, writer, checkpoint_dir, available_now)

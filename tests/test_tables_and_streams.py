@@ -143,3 +143,18 @@ def test_center_assignment_stream_matches_batch(spark, odd, scratch):
     got = spark.read.parquet(table).select("point_id", "dataset", "center_id", "distance").toPandas()
     expected = center_ops.assign_to_centers(valid_points(points), refs).toPandas()
     assert differences(got, expected) is None
+
+
+def _land_in_small_files(df, landing):
+    for part in range(6):
+        _land(df.where(F.pmod(F.xxhash64(df.columns[0]), F.lit(6)) == part), landing, part)
+
+
+def test_hourly_stream_takes_small_files_together(spark, odd, scratch):
+    lines = jobs.label_lines(spark, odd)
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "t", "c"))
+    _land_in_small_files(lines, landing)
+    streams.start_hourly_class_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    assert len(os.listdir(table)) == 1  # one folder per batch
+    got = streams.read_latest_counts(spark, table, ["hour_start", "label"]).groupBy("label").agg(F.sum("cnt").alias("cnt"))
+    assert differences(got.toPandas(), classes.class_counts(lines).toPandas()) is None
