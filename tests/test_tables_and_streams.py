@@ -158,3 +158,12 @@ def test_hourly_stream_takes_small_files_together(spark, odd, scratch):
     assert len(os.listdir(table)) == 1  # one folder per batch
     got = streams.read_latest_counts(spark, table, ["hour_start", "label"]).groupBy("label").agg(F.sum("cnt").alias("cnt"))
     assert differences(got.toPandas(), classes.class_counts(lines).toPandas()) is None
+
+
+def test_class_stream_takes_small_files_together(spark, odd, scratch):
+    lines = jobs.label_lines(spark, odd)
+    landing, table, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("landing", "t", "q", "c"))
+    _land_in_small_files(lines, landing)
+    streams.start_class_count(spark, os.path.join(landing, "*"), table, quarantine, checkpoint).awaitTermination()
+    assert len(os.listdir(table)) == len(os.listdir(quarantine)) == 1
+    assert differences(streams.read_class_totals(spark, table).toPandas(), classes.class_counts(lines).toPandas()) is None
