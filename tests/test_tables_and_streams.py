@@ -167,3 +167,12 @@ def test_class_stream_takes_small_files_together(spark, odd, scratch):
     streams.start_class_count(spark, os.path.join(landing, "*"), table, quarantine, checkpoint).awaitTermination()
     assert len(os.listdir(table)) == len(os.listdir(quarantine)) == 1
     assert differences(streams.read_class_totals(spark, table).toPandas(), classes.class_counts(lines).toPandas()) is None
+
+
+def test_word_stream_takes_small_files_together(spark, odd, scratch):
+    files = jobs.text_files(spark, odd)
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "t", "c"))
+    _land_in_small_files(files, landing)
+    streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    assert len(os.listdir(table)) == 1
+    assert differences(streams.read_latest_counts(spark, table, ["word"]).toPandas(), words.word_count(files).toPandas()) is None
