@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspace.operators import centers, diameter, diversity, kcenter, profile
@@ -159,3 +161,32 @@ def test_validation_does_not_shuffle_points_by_set(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_distance_sums_of_near_and_far_points():
+    from tallyspace.operators import tiles
+
+    rng = np.random.default_rng(3)
+    for dim in (1, 2, 12, 40):
+        x = rng.normal(size=(1500, dim)) + 1e6
+        x[:200] = x[0]  # copies
+        x[200:400] = x[0] + rng.normal(size=(200, dim)) * 1e-7
+        x[400:405] *= 1000
+        for a, b in ((x, x), (x[:200], x[:200]), (x[:300], x[200:400])):
+            expected = np.sqrt(tiles.sq_distances(a, b)).sum()
+            assert tiles.distance_sum(a, b) == pytest.approx(expected, rel=1e-11, abs=0)
+
+
+def test_distance_sums_use_small_arrays():
+    import tracemalloc
+
+    from tallyspace.operators import tiles
+
+    x = np.random.default_rng(4).normal(size=(3000, 8))
+    kernel = tiles.distance_sum_kernel(["dataset"])
+    table = pa.table({"blk": np.zeros(3000, np.int32), "id": np.arange(3000), "v": pa.array(list(x))})
+    tracemalloc.start()
+    kernel((pa.scalar("a"), pa.scalar(0), pa.scalar(0)), table)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8_000_000  # a core's cache, not the memory, holds the distances
