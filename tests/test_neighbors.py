@@ -48,3 +48,11 @@ def test_far_cells_are_skipped(spark):
     found = cells.find_cells(points, ["dataset"], 1, block_size=100)
     n_blocks = int((found["towns",].first_block + found["towns",].n_blocks).max())
     assert cells.tile_copies(points, ["dataset"], found, neighbors=10).count() < 0.15 * 3000 * n_blocks
+
+
+def test_most_points_are_not_compared_with_all(spark):
+    x = np.random.default_rng(8).normal(size=(20_000, 2))
+    x[:3000] = x[0]
+    points = frame(spark, {"cloud": (np.arange(len(x)), x)})
+    possible = neighbors.possibly_isolated(points, 10, spark.createDataFrame([("cloud", 20)], "dataset string, z bigint"))
+    assert 20 <= possible.count() < 1000
