@@ -9,6 +9,8 @@ so a single bulk file does not pin the later tokenizing and counting to one task
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tallyspace.functions.text import split_lines, split_words
 
 TEXT_FILES_SCHEMA = "file_id bigint, path string, body string, written_at timestamp, arrived_at timestamp"
 
+#: Characters of text in one part of the lines.  Counting words takes up to 50 bytes of memory for each.
+PART_CHARS = 4_000_000
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files with a fixed schema: one row per delivered file."""
@@ -47,10 +52,9 @@ def document_lines(text_files: DataFrame, *extra: str, num_partitions: int | Non
     # Hash-spread lines first so the de-duplication runs after the shuffle, with
     # no map-side hash table over a whole bulk file.
     if num_partitions is None:
-        spread = numbered.repartition("file_id", "line_no")
-    else:
-        spread = numbered.repartition(num_partitions, "file_id", "line_no")
-    return spread.distinct()
+        chars = text_files.agg(F.sum(F.length("body"))).first()[0] or 0
+        num_partitions = max(text_files.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / PART_CHARS))
+    return numbered.repartition(num_partitions, "file_id", "line_no").distinct()
 
 
 def read_documents(text_files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspace.functions.text import split_lines, split_words
 from tallyspace.operators import words
@@ -126,3 +127,14 @@ def test_word_count_plan_stays_in_the_jvm(spark, sf001):
 def test_report_rejects_missing_input(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         jobs.word_statistics_report(spark, scratch + "/no-such-folder")
+
+
+def test_parts_of_lines_grow_with_the_text(spark, monkeypatch):
+    from tallyspace.sources import text
+
+    monkeypatch.setattr(text, "PART_CHARS", 1000)
+    body = "\n".join(f"word{i} again" for i in range(2000))
+    files = spark.createDataFrame([(1, "a", body, None, None), (1, "a", body, None, None)], text.TEXT_FILES_SCHEMA)
+    counts = words.document_term_counts(files)
+    assert counts.rdd.getNumPartitions() >= len(body) // 1000
+    assert counts.agg(F.count("*"), F.sum("cnt")).first() == (4000, 4000)
