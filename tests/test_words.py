@@ -138,3 +138,16 @@ def test_parts_of_lines_grow_with_the_text(spark, monkeypatch):
     counts = words.document_term_counts(files)
     assert counts.rdd.getNumPartitions() >= len(body) // 1000
     assert counts.agg(F.count("*"), F.sum("cnt")).first() == (4000, 4000)
+
+
+def test_document_frequency_counts_in_parts_that_grow_with_the_text(spark, monkeypatch):
+    from tallyspace.sources import text
+
+    seen = []
+    count_terms = words.document_term_counts
+    monkeypatch.setattr(text, "PART_CHARS", 1000)
+    monkeypatch.setattr(words, "document_term_counts", lambda files: seen.append(count_terms(files)) or seen[-1])
+    body = "\n".join(f"word{i % 100} again again" for i in range(2000))
+    found = words.word_document_frequency(spark.createDataFrame([(1, "a", body, None, None)], text.TEXT_FILES_SCHEMA))
+    assert {r["word"]: (r["n_docs"], r["cnt"]) for r in found.collect()} == {"again": (2000, 4000)} | {f"word{i}": (20, 20) for i in range(100)}
+    assert seen[0].rdd.getNumPartitions() >= len(body) // 1000
