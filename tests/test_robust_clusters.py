@@ -85,3 +85,25 @@ def test_means_are_correctly_rounded():
     parts = [int(p.sum()) for p in kmeans.whole_parts(x, 20)]
     assert kmeans.mean_of_parts(parts, 4, 20) == math.fsum(x) / 4
     assert kmeans.mean_of_parts([int(p.sum()) for p in kmeans.whole_parts(np.array([1e300, 3e300]), 1000)], 2, 1000) == 2e300
+
+
+def test_later_rounds_scan_points_near_borders(spark, monkeypatch):
+    import numpy as np
+
+    from tallyspace.operators import kmeans
+    from tests.test_cells import frame
+
+    x = np.random.default_rng(6).uniform(size=(6000, 2))
+    centers = x[:6]
+    while True:
+        near = ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([x[near == i].mean(axis=0) for i in range(6)])
+        if np.allclose(means, centers, rtol=0, atol=1e-14):
+            break
+        centers = means
+    written = []
+    store = kmeans.materialize
+    monkeypatch.setattr(kmeans, "materialize", lambda df, name: written.append(store(df, name)) or written[-1])
+    found, members, _ = kmeans.k_means_states(frame(spark, {"square": (np.arange(6000), x)}), {("square",): x[:6]})["square",]
+    assert np.allclose(found, centers, rtol=0, atol=1e-12) and members == np.bincount(near).tolist()
+    assert written and all(table.count() < 3000 for table in written)
