@@ -44,4 +44,4 @@ def split_words(line: Column | str) -> Column:
 def drop_trailing_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return (``"a\\r\\r"`` keeps one)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)

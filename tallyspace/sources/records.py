@@ -25,8 +25,8 @@ BAD_ID = "bad_id"
 EMPTY_LABEL = "empty_label"
 
 _INTEGER = r"^[+-]?[0-9]+\z"
-# Integer, one space, then the non-empty second token (up to the next space).
-_VALID_PREFIX = r"^([+-]?[0-9]+) ([^ ]+)"
+# Integer, one space, then the start of a non-empty second token.
+_VALID_PREFIX = r"^([+-]?[0-9]+) [^ ]"
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,13 +49,12 @@ def parse_record_lines(lines: DataFrame, *keep: str) -> DataFrame:
     A line is valid exactly when it starts with an optionally signed integer, one
     space and a non-space character: that is the split rule's "integer first
     token, non-empty second token".  One anchored regular expression decides it,
-    so valid lines are never split; the token split only names the reason for
-    rejected lines.
+    and the token split only names the reason for rejected lines.
     """
     text = drop_trailing_cr("line")
     id_text = F.regexp_extract(text, _VALID_PREFIX, 1)
     record_id = F.when(id_text != F.lit(""), id_text.try_cast("bigint"))
-    label = F.regexp_extract(text, _VALID_PREFIX, 2)
+    label = F.split_part(text, F.lit(" "), F.lit(2))
     tokens = split_words(text)
     first = F.get(tokens, 0)
     why = (

@@ -22,7 +22,11 @@ from tallyspace.sources.text import TEXT_FILES_SCHEMA, explode_lines
 
 #: Bytes of landed files that one batch takes.  Every batch commits the state of all partitions, so many small files share one.
 BATCH_BYTES = 1 << 30
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: Settings of every stream's state.  Keeping row totals would cost another lookup for each new key.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_landing(spark: SparkSession, source_dir: str, schema: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
@@ -33,15 +37,17 @@ def read_landing(spark: SparkSession, source_dir: str, schema: str, bytes_per_ba
 def _start(spark: SparkSession, writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    before = spark.conf.get(STATE_STORE_KEY, None)
-    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()  # the stream keeps the settings of this moment
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_KEY)
-        else:
-            spark.conf.set(STATE_STORE_KEY, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _changelog_writer(table_dir: str):
@@ -99,23 +105,24 @@ def start_class_count(
     restarts (see :func:`read_class_totals`).
     """
     lines = read_landing(spark, source_dir, LABEL_LINES_SCHEMA)
-    unique = lines.dropDuplicates(["line_id"])
-    parsed = parse_record_lines(unique, "source_file", "line_no")
+    parsed = parse_record_lines(lines, "source_file", "line_no")
+    # Valid lines only need their label from here on, so that little is shuffled and a batch shrinks to its counts at once.
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("line_id", "source_file", "line_no", "line", "reason"))
+    unique = parsed.select("line_id", "label", rejected.alias("rejected")).dropDuplicates(["line_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        counts = batch.groupBy("label", "rejected").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
-            valid = batch.where(F.col("reason").isNull())
-            valid.groupBy("label").agg(F.count(F.lit(1)).alias("cnt")).write.mode("overwrite").parquet(
+            counts.where(F.col("rejected").isNull()).select("label", "cnt").write.mode("overwrite").parquet(
                 os.path.join(table_dir, f"batch_id={batch_id}")
             )
-            batch.where(F.col("reason").isNotNull()).select(
-                "line_id", "source_file", "line_no", "line", "reason"
-            ).write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
+            counts.where(F.col("rejected").isNotNull()).select("rejected.*").write.mode("overwrite").parquet(
+                os.path.join(quarantine_dir, f"batch_id={batch_id}")
+            )
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
-    writer = parsed.writeStream.outputMode("append").foreachBatch(write)
+    writer = unique.writeStream.outputMode("append").foreachBatch(write)
     return _start(spark, writer, checkpoint_dir, available_now)
 
 
