@@ -22,11 +22,15 @@ from tallyspace.sources.text import TEXT_FILES_SCHEMA, explode_lines
 
 #: Bytes of landed files that one batch takes.  Every batch commits the state of all partitions, so many small files share one.
 BATCH_BYTES = 1 << 30
-#: Settings of every stream's state.  Keeping row totals would cost another lookup for each new key.
+#: Settings of every stream's state.  Keeping row totals would cost another lookup for each new key, and without a change
+#: log every batch would upload a snapshot of each part.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+#: Most parts of a new stream's state for each core.  Every batch opens and commits all of them, however few rows they get.
+STATE_PARTS_PER_CORE = 2
 
 
 def read_landing(spark: SparkSession, source_dir: str, schema: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
@@ -34,11 +38,20 @@ def read_landing(spark: SparkSession, source_dir: str, schema: str, bytes_per_ba
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream to start with; a restarted one keeps the number of parts in its checkpoint."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.sparkContext.getConf().get("spark.dynamicAllocation.enabled", "false") != "true":  # else cores may still come
+        parts = min(parts, STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(parts)}
+
+
 def _start(spark: SparkSession, writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
+    settings = _state_settings(spark)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         return writer.start()  # the stream keeps the settings of this moment
@@ -76,7 +89,9 @@ def start_word_count(
     """
     files = read_landing(spark, source_dir, TEXT_FILES_SCHEMA)
     unique = files.dropDuplicates(["file_id"])
-    words = explode_lines(unique).select(F.explode(split_words("text")).alias("word"))
+    # Spread the lines, so that the words of one bulk file aren't all counted by one task.
+    lines = explode_lines(unique).repartition("file_id", "line_no")
+    words = lines.select(F.explode(split_words("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(table_dir))
     return _start(spark, writer, checkpoint_dir, available_now)

@@ -176,3 +176,22 @@ def test_word_stream_takes_small_files_together(spark, odd, scratch):
     streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
     assert len(os.listdir(table)) == 1
     assert differences(streams.read_latest_counts(spark, table, ["word"]).toPandas(), words.word_count(files).toPandas()) is None
+
+
+def test_state_has_few_parts_for_each_core(spark, odd, scratch):
+    files = jobs.text_files(spark, odd)
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "t", "c"))
+    most = streams.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for i, asked in enumerate((most + 5, most - 1)):  # the restarted stream keeps its first number of parts
+            spark.conf.set("spark.sql.shuffle.partitions", asked)
+            _land(files, landing, i)
+            streams.start_word_count(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(asked)
+            for operator in ("0", "1"):
+                parts = [n for n in os.listdir(os.path.join(checkpoint, "state", operator)) if n.isdigit()]
+                assert len(parts) == most
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert differences(streams.read_latest_counts(spark, table, ["word"]).toPandas(), words.word_count(files).toPandas()) is None
